@@ -35,24 +35,25 @@ def louvain(
     spark = vertices.sparkSession
     checkpoint_root(spark)
     g = group
-    nodes = vertices.select(
+    tiles = vertices.select(
         F.col(g).alias("g"),
         F.col("vkey").alias("node"),
         F.floor(F.col("cell_i") / tile).cast("long").alias("ti"),
         F.floor(F.col("cell_j") / tile).cast("long").alias("tj"),
+    )
+    # Tile indices count from each graph's first tile, so that halving them
+    # level by level ends in one tile (0, 0) per graph.
+    origin = tiles.groupBy("g").agg(F.min("ti").alias("i0"), F.min("tj").alias("j0"))
+    nodes = tiles.join(origin, on="g").select(
+        "g", "node", (F.col("ti") - F.col("i0")).alias("ti"), (F.col("tj") - F.col("j0")).alias("tj")
     ).checkpoint()
     links = edges.select(
         F.col(g).alias("g"), F.col("src_key").alias("a"), F.col("dst_key").alias("b"), F.col("weight").alias("w")
     ).checkpoint()
     total = links.groupBy("g").agg(F.sum("w").alias("m"))
-    extents = nodes.groupBy("g").agg(
-        F.min("ti").alias("i0"), F.max("ti").alias("i1"), F.min("tj").alias("j0"), F.max("tj").alias("j1")
-    ).collect()  # one row per graph
+    span = nodes.agg(F.max(F.greatest("ti", "tj")).alias("s")).first()["s"] or 0
     levels = 1
-    while any(
-        (r["i0"] >> (levels - 1)) != (r["i1"] >> (levels - 1)) or (r["j0"] >> (levels - 1)) != (r["j1"] >> (levels - 1))
-        for r in extents
-    ):
+    while (span >> (levels - 1)) != 0:
         levels += 1
     membership = nodes.select("g", F.col("node").alias("vkey"), "node")
     for level in range(levels):
