@@ -11,6 +11,8 @@ TABLES = ["readings", "sensors", "feed_lines", "model_runs", "scored_points"]
 def _norm(v):
     if isinstance(v, float) and math.isnan(v):
         return "nan"
+    if isinstance(v, float) and v == 0.0:
+        return 0.0
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, datetime.date):
