@@ -85,7 +85,8 @@ def streaming_hotspot_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- batch equivalents (DuckDB dialect)
 
-_CELL = "round_even(coalesce(CASE WHEN isnan({c}) THEN 0.0 ELSE {c} END, 0.0) / 5.0, 0) * 5.0"
+# "+ 0.0" turns a rounded -0.0 into 0.0, as the cell centres are built from integer indices
+_CELL = "(round_even(coalesce(CASE WHEN isnan({c}) THEN 0.0 ELSE {c} END, 0.0) / 5.0, 0) * 5.0 + 0.0)"
 _FILL = "coalesce(CASE WHEN isnan({c}) THEN 0.0 ELSE {c} END, 0.0)"
 
 READINGS_STREAM_INGEST_SQL = """
