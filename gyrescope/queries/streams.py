@@ -37,9 +37,7 @@ def readings_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def live_cell_stats(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
     jobs.cell_stats_stream(readings_stream(spark, source), out_dir)
-    return spark.read.parquet(f"{out_dir}/cells").select(
-        "cell_lat", "cell_lon", "readings", "avg_concentration", "max_concentration", "last_obs_ts"
-    )
+    return jobs.current_cells(spark, f"{out_dir}/cells")
 
 
 def streaming_cell_stats(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,8 +72,8 @@ class KeyedStore:
             return None
         return spark.read.parquet(self.path)
 
-    def merge(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Merge ``batch`` into the store; return the batch's rows that became the stored version."""
+    def _merge(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame | None, DataFrame]:
+        """(old rows of the touched buckets, merged rows of those buckets), both checkpointed."""
         spark = batch.sparkSession
         checkpoint_root(spark)
         incoming = one_per_key(batch, latest=self.latest).select(
@@ -82,19 +82,51 @@ class KeyedStore:
         incoming = incoming.checkpoint()
         current = self.read(spark)
         if current is None:
-            merged = incoming
-        else:
-            touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]  # at most ``buckets`` ids
-            old = current.where(F.col("bucket").isin(touched))
-            # an earlier attempt of this same batch may already be stored: prefer the older version
-            both = old.unionByName(incoming)
-            o = F.col("ingest_ts").desc_nulls_last() if self.latest else F.col("ingest_ts").asc_nulls_last()
-            w = Window.partitionBy("reading_id").orderBy(o, F.col("stored_in").asc())
-            merged = both.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
-        merged = merged.checkpoint()
+            return None, incoming
+        touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]  # at most ``buckets`` ids
+        old = current.where(F.col("bucket").isin(touched)).checkpoint()
+        # an earlier attempt of this same batch may already be stored: prefer the stored row
+        both = old.withColumn("_new", F.lit(1)).unionByName(incoming.withColumn("_new", F.lit(2)))
+        o = F.col("ingest_ts").desc_nulls_last() if self.latest else F.col("ingest_ts").asc_nulls_last()
+        w = Window.partitionBy("reading_id").orderBy(o, F.col("stored_in").asc(), F.col("_new"))
+        merged = both.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "_new")
+        return old, merged.checkpoint()
+
+    def merge(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Merge ``batch`` into the store; return the batch's rows that became the stored version."""
+        _old, merged = self._merge(batch, batch_id)
         _write_partitions(merged, self.path, "bucket")
         return merged.where(F.col("stored_in") == batch_id).drop("bucket")
 
+    def merge_changes(self, batch: DataFrame, batch_id: int, changes_path: str) -> DataFrame:
+        """Merge ``batch`` and return its changes with a ``sign``.
+
+        Rows that became the stored version have sign +1, and the versions they
+        replaced have sign -1. A batch's changes are written once, before the
+        store is rewritten, and reused when the batch is replayed. A replay
+        therefore neither loses nor doubles a replaced version.
+        """
+        spark = batch.sparkSession
+        if _exists(spark, f"{changes_path}/batch_id={batch_id}"):
+            _old, merged = self._merge(batch, batch_id)
+            _write_partitions(merged, self.path, "bucket")
+            stored = spark.read.parquet(changes_path)
+            return stored.where(F.col("batch_id") == batch_id).drop("batch_id")
+        old, merged = self._merge(batch, batch_id)
+        added = merged.where(F.col("stored_in") == batch_id).drop("bucket")
+        changes = added.withColumn("sign", F.lit(1))
+        if old is not None:
+            replaced = (
+                old.join(added.select("reading_id"), on="reading_id", how="left_semi")
+                .where(F.col("stored_in") != batch_id)
+                .drop("bucket")
+                .withColumn("sign", F.lit(-1))
+            )
+            changes = changes.unionByName(replaced)
+        _write_partitions(changes.withColumn("batch_id", F.lit(batch_id).cast("long")), changes_path, "batch_id")
+        _write_partitions(merged, self.path, "bucket")
+        return spark.read.parquet(changes_path).where(F.col("batch_id") == batch_id).drop("batch_id")
+
 
 def _cells(df: DataFrame) -> DataFrame:
     lat = fill_zero(F.col("lat"))
@@ -144,51 +176,92 @@ def stored_readings(spark: SparkSession, out_dir: str, columns: list[str]) -> Da
 def cell_stats_stream(stream: DataFrame, out_dir: str) -> None:
     """Keep ``out_dir/cells`` current: per-cell count, mean and max concentration, last obs_ts.
 
-    Latest deliveries are merged into ``out_dir/readings``; after each batch
-    the statistics of the cells the batch touched (old and new positions of
-    corrected readings) are recomputed from the store and replace those cells.
+    Latest deliveries are merged into ``out_dir/readings``. Each batch's
+    changes (new versions +1, replaced versions -1) update the previous cell
+    table additively, so a batch costs work in proportion to its own size. A
+    cell is recomputed from the store only when a replaced version held the
+    cell's current maximum concentration or latest obs_ts. Cell tables are
+    written to two alternating slots, each tagged with its batch id, so a
+    replayed batch rebuilds its slot from the same previous table.
     """
     store = KeyedStore(f"{out_dir}/readings", latest=True)
     cells_path = f"{out_dir}/cells"
+    key = ["cell_lat", "cell_lon"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         cols = batch.select("reading_id", "obs_ts", "lat", "lon", "concentration", "ingest_ts")
-        before = store.read(spark)
-        changed = cols.select("reading_id").distinct()
-        old_cells = (
-            _cells(before.join(changed, on="reading_id", how="left_semi")).select("cell_lat", "cell_lon")
-            if before is not None
-            else None
+        changes = _cells(store.merge_changes(cols, batch_id, f"{out_dir}/changes"))
+        plus = F.col("sign") > 0
+        delta = changes.groupBy(*key).agg(
+            F.sum("sign").alias("d_n"),
+            F.sum(F.col("sign") * F.col("conc")).alias("d_sum"),
+            F.max(F.when(plus, F.col("conc"))).alias("add_max"),
+            F.max(F.when(plus, F.col("obs_ts"))).alias("add_last"),
+            F.max(F.when(~plus, F.col("conc"))).alias("del_max"),
+            F.max(F.when(~plus, F.col("obs_ts"))).alias("del_last"),
         )
-        if old_cells is not None:
-            old_cells = old_cells.checkpoint()
-        store.merge(cols, batch_id)
-        touched = _cells(cols).select("cell_lat", "cell_lon")
-        if old_cells is not None:
-            touched = touched.unionByName(old_cells)
-        touched = touched.distinct()
-        rows = _cells(store.read(spark)).join(touched, on=["cell_lat", "cell_lon"], how="left_semi")
-        fresh = rows.groupBy("cell_lat", "cell_lon").agg(
-            F.count(F.lit(1)).alias("readings"),
-            F.avg("conc").alias("avg_concentration"),
-            F.max("conc").alias("max_concentration"),
-            F.max("obs_ts").alias("last_obs_ts"),
+        prev = _previous_cells(spark, cells_path, batch_id)
+        if prev is None:
+            prev = spark.createDataFrame(
+                [], "cell_lat double, cell_lon double, n long, total double, max_conc double, last_obs_ts timestamp"
+            )
+        joined = prev.join(delta, on=key, how="full_outer")
+        stale = (F.col("del_max").isNotNull() & (F.col("del_max") >= F.col("max_conc"))) | (
+            F.col("del_last").isNotNull() & (F.col("del_last") >= F.col("last_obs_ts"))
         )
-        fresh = fresh.withColumn("part", _cell_part())
-        if _exists(spark, cells_path):
-            kept = spark.read.parquet(cells_path).join(touched, on=["cell_lat", "cell_lon"], how="left_anti")
-            parts = [r["part"] for r in fresh.select("part").unionByName(
-                touched.withColumn("part", _cell_part()).select("part")).distinct().collect()]  # bounded
-            kept = kept.where(F.col("part").isin(parts))
-            fresh = kept.unionByName(fresh)
-        _write_partitions(fresh.checkpoint(), cells_path, "part")
+        updated = joined.select(
+            *key,
+            (F.coalesce("n", F.lit(0)) + F.coalesce("d_n", F.lit(0))).cast("long").alias("n"),
+            (F.coalesce("total", F.lit(0.0)) + F.coalesce("d_sum", F.lit(0.0))).alias("total"),
+            F.greatest("max_conc", "add_max").alias("max_conc"),
+            F.greatest("last_obs_ts", "add_last").alias("last_obs_ts"),
+            F.coalesce(stale, F.lit(False)).alias("_stale"),
+        ).checkpoint()
+        stale_cells = updated.where(F.col("_stale") & (F.col("n") > 0)).select(*key)
+        rebuilt = (
+            _cells(store.read(spark))
+            .join(stale_cells, on=key, how="left_semi")
+            .groupBy(*key)
+            .agg(
+                F.count(F.lit(1)).alias("n"),
+                F.sum("conc").alias("total"),
+                F.max("conc").alias("max_conc"),
+                F.max("obs_ts").alias("last_obs_ts"),
+            )
+        )
+        kept = updated.where(~F.col("_stale") & (F.col("n") > 0)).drop("_stale")
+        fresh = kept.unionByName(rebuilt).select(
+            "*", F.lit(batch_id).cast("long").alias("version"), F.lit(batch_id % 2).alias("slot")
+        )
+        _write_partitions(fresh.checkpoint(), cells_path, "slot")
 
     _run(stream, handle, f"{out_dir}/_checkpoint")
 
 
-def _cell_part() -> Column:
-    return F.pmod(F.xxhash64("cell_lat", "cell_lon"), F.lit(BUCKETS)).cast("int")
+def _previous_cells(spark: SparkSession, cells_path: str, batch_id: int) -> DataFrame | None:
+    """The cell table of the latest batch before ``batch_id``, or None."""
+    if not _exists(spark, cells_path):
+        return None
+    tables = spark.read.parquet(cells_path).where(F.col("version") < batch_id)
+    versions = [r["version"] for r in tables.select("version").distinct().collect()]  # at most two slots
+    if not versions:
+        return None
+    return tables.where(F.col("version") == max(versions)).drop("version", "slot")
+
+
+def current_cells(spark: SparkSession, cells_path: str) -> DataFrame:
+    """Per-cell statistics of the latest batch: readings, mean and max concentration, last obs_ts."""
+    tables = spark.read.parquet(cells_path)
+    latest = tables.agg(F.max("version")).first()[0]
+    return tables.where(F.col("version") == latest).select(
+        "cell_lat",
+        "cell_lon",
+        F.col("n").alias("readings"),
+        (F.col("total") / F.col("n")).alias("avg_concentration"),
+        F.col("max_conc").alias("max_concentration"),
+        "last_obs_ts",
+    )
 
 
 # ---------------------------------------------------------------- daily counts with late rows

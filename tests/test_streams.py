@@ -94,3 +94,42 @@ def test_stream_hotspot_labels(spark, source):
     got = _two_runs(lambda src, out: streams.hotspot_labels(spark, src, runs, out), work, files, "labels")
     want = duckdb_views(folder).execute(streams.STREAMING_HOTSPOT_LABELS_SQL).fetchall()
     assert_same_rows(got.collect(), want)
+
+
+def test_cell_stats_corrections_across_batches(spark, tmp_path):
+    """Made-up deliveries: a correction lowers a cell's maximum, another moves a reading to a new cell."""
+    import datetime
+
+    import duckdb
+
+    t = datetime.datetime(2024, 1, 1)
+    cols = "reading_id sensor_id obs_ts lat lon sst salinity wind_speed current_velocity chlorophyll wave_height coast_km river_km concentration ingest_ts".split()
+
+    def row(rid, lat, lon, conc, hours):
+        obs = t + datetime.timedelta(hours=rid)
+        return (rid, 1, obs, lat, lon, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, conc, t + datetime.timedelta(hours=hours))
+
+    batches = [
+        [row(1, 1.0, 1.0, 50.0, 1), row(2, 1.2, 0.8, 10.0, 1), row(3, 20.0, 20.0, 5.0, 1)],
+        [row(1, 1.0, 1.0, 1.0, 2), row(3, -20.0, 40.0, 6.0, 2)],
+        [row(2, 1.2, 0.8, 10.0, 1), row(4, 20.0, 20.0, float("nan"), 3)],
+    ]
+    from gyrescope.sources.tables import READINGS
+
+    landing = tmp_path / "in"
+    out = str(tmp_path / "out")
+    for i, rows in enumerate(batches):
+        path = str(tmp_path / f"stage-{i}")
+        spark.createDataFrame(rows, READINGS).coalesce(1).write.parquet(path)
+        part = next(p for p in os.listdir(path) if p.endswith(".parquet"))
+        landing.mkdir(exist_ok=True)
+        shutil.copy2(os.path.join(path, part), landing / f"part-{i:03d}.parquet")
+        os.utime(landing / f"part-{i:03d}.parquet", (1_700_000_000 + i * 60,) * 2)
+        got = streams.live_cell_stats(spark, str(landing), out)
+    everything = str(tmp_path / "all")
+    spark.createDataFrame([r for b in batches for r in b], READINGS).write.parquet(everything)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW readings AS SELECT {', '.join(cols)} FROM '{everything}/*.parquet'")
+    want = con.execute(streams.STREAMING_CELL_STATS_SQL).fetchall()
+    assert_same_rows(got.collect(), want)
