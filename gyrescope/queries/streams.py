@@ -54,7 +54,7 @@ def daily_cell_counts(spark: SparkSession, source: str, out_dir: str, *, flush:
         return spark.createDataFrame(
             [], "day date, cell_lat double, cell_lon double, readings bigint, avg_concentration double"
         )
-    return spark.read.parquet(f"{out_dir}/daily").select(
+    return spark.read.schema(jobs.DAILY).parquet(f"{out_dir}/daily").select(
         F.col("day").cast("date").alias("day"), "cell_lat", "cell_lon", "readings", "avg_concentration"
     )
 

@@ -269,20 +269,30 @@ def current_cells(spark: SparkSession, cells_path: str) -> DataFrame:
 
 LATE_AFTER_HOURS = 48
 
+# Schemas of the daily-count job's own tables, partition columns last.
+COUNTED = "cell_lat double, cell_lon double, conc double, day date, batch_id long"
+DAYS_LOG = "day date, batch_id long"
+MARKS_LOG = "seen timestamp, batch_id long"
+DAILY = "cell_lat double, cell_lon double, readings long, avg_concentration double, day date"
+
 
 def daily_counts_stream(stream: DataFrame, out_dir: str) -> None:
     """Count first deliveries per UTC day and 5-degree cell; close a day 48 hours after it ends.
 
     A first delivery is late when obs_ts is NULL or it arrived more than 48
     hours after obs_ts; late rows go to ``out_dir/late``. Counted rows are kept
-    in ``out_dir/counted``; a day's counts are written to ``out_dir/daily``
-    once the stream has seen an ingest_ts 48 hours past the end of that day.
+    in ``out_dir/counted``, partitioned by day and batch. Each batch also logs
+    its greatest ingest_ts and the days it counted (``out_dir/marks``, one
+    small row per batch). A day's counts are written to ``out_dir/daily`` once
+    the stream has seen an ingest_ts 48 hours past the end of that day; only
+    the partitions of the days being closed are read.
     """
     first = KeyedStore(f"{out_dir}/first", latest=False)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = first.merge(batch.select("reading_id", "obs_ts", "lat", "lon", "concentration", "ingest_ts"), batch_id)
+        rows = batch.select("reading_id", "obs_ts", "lat", "lon", "concentration", "ingest_ts")
+        new = first.merge(rows, batch_id)
         late = F.col("obs_ts").isNull() | (
             F.col("ingest_ts") > F.col("obs_ts") + F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")
         )
@@ -291,28 +301,54 @@ def daily_counts_stream(stream: DataFrame, out_dir: str) -> None:
         counted = _cells(tagged.where(~F.col("_late"))).select(
             F.to_date("obs_ts").alias("day"), "cell_lat", "cell_lon", "conc", "batch_id"
         )
-        _write_partitions(counted, f"{out_dir}/counted", "batch_id")
-        seen = first.read(spark).agg(F.max("ingest_ts").alias("m")).first()["m"]
-        close_days(spark, out_dir, seen)
+        _write_partitions(counted, f"{out_dir}/counted", "day", "batch_id")
+        mark = rows.agg(F.max("ingest_ts").alias("seen")).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        days = counted.select("day").distinct().withColumn("batch_id", F.lit(batch_id).cast("long"))
+        _write_partitions(mark, f"{out_dir}/marks", "batch_id")
+        _write_partitions(days, f"{out_dir}/days", "batch_id")
+        close_days(spark, out_dir, batch_id)
 
     _run(stream, handle, f"{out_dir}/_checkpoint")
 
 
-def close_days(spark: SparkSession, out_dir: str, seen_until=None) -> None:
-    """Write the counts of every day closed by ``seen_until`` (all days when None) to ``out_dir/daily``."""
-    if not _exists(spark, f"{out_dir}/counted"):
+def close_days(spark: SparkSession, out_dir: str, batch_id: int | None = None) -> None:
+    """Write the counts of every newly closed day to ``out_dir/daily``.
+
+    With ``batch_id`` a day is closed when the greatest ingest_ts logged up to
+    that batch is 48 hours past the day's end; without it (end of input)
+    every counted day is closed.
+    """
+    if not _exists(spark, f"{out_dir}/days"):
+        return
+    days = spark.read.schema(DAYS_LOG).parquet(f"{out_dir}/days")
+    if batch_id is not None:
+        days = days.where(F.col("batch_id") <= batch_id)
+        seen = (
+            spark.read.schema(MARKS_LOG)
+            .parquet(f"{out_dir}/marks")
+            .where(F.col("batch_id") <= batch_id)
+            .agg(F.max("seen"))
+            .first()[0]
+        )
+        if seen is None:
+            return
+        limit = F.lit(seen) - F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")
+        days = days.where(F.date_add("day", 1).cast("timestamp") <= limit)
+    todo = days.select("day").distinct()
+    if _exists(spark, f"{out_dir}/closed"):
+        closed = spark.read.schema(DAYS_LOG).parquet(f"{out_dir}/closed").select("day")
+        todo = todo.join(closed, on="day", how="left_anti")
+    todo = todo.checkpoint()
+    if todo.isEmpty():
         return
-    counted = spark.read.parquet(f"{out_dir}/counted")
-    if seen_until is not None:
-        limit = F.lit(seen_until) - F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")
-        counted = counted.where(F.date_add("day", 1).cast("timestamp") <= limit)
-    if _exists(spark, f"{out_dir}/daily"):
-        done = spark.read.parquet(f"{out_dir}/daily").select("day").distinct()
-        counted = counted.join(done, on="day", how="left_anti")
+    # joining on the day partition column lets Spark prune counted to the closing days
+    counted = spark.read.schema(COUNTED).parquet(f"{out_dir}/counted").join(F.broadcast(todo), on="day", how="left_semi")
     daily = counted.groupBy("day", "cell_lat", "cell_lon").agg(
         F.count(F.lit(1)).alias("readings"), F.avg("conc").alias("avg_concentration")
     )
     _write_partitions(daily.checkpoint(), f"{out_dir}/daily", "day")
+    tag = -1 if batch_id is None else batch_id
+    _write_partitions(todo.withColumn("batch_id", F.lit(tag).cast("long")), f"{out_dir}/closed", "batch_id")
 
 
 # ---------------------------------------------------------------- hotspot labels
