@@ -220,8 +220,8 @@ def pagerank(
     alpha: float = 0.85,
     tol: float = 1e-9,
     max_rounds: int = 100,
-    tile: int = 16,
-    steps: int = 16,
+    tile: int = 64,
+    steps: int = 32,
 ) -> DataFrame:
     """(group, vkey, pagerank): weighted PageRank over both edge directions, summing to 1 per graph.
 
