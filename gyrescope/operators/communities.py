@@ -8,7 +8,8 @@ its own vertices (in key order, so results are repeatable), using each
 vertex's full weighted degree and the graph's total weight, so every gain is
 the exact global modularity gain. Contraction is a Spark aggregation. At each
 further level tiles merge 2 x 2, so communities can grow across the former
-borders, until one tile spans the whole graph. A task holds one tile of
+borders, until one tile spans the whole graph; levels then go on until one
+merges nothing, as in the sequential method. A task holds one tile of
 vertices at level 0 and, above it, the already contracted communities of one
 merged tile.
 """
@@ -28,8 +29,9 @@ def louvain(
     edges: DataFrame,
     *,
     group: str = "run_id",
-    tile: int = 16,
+    tile: int = 64,
     max_passes: int = 50,
+    max_levels: int = 32,
 ) -> DataFrame:
     """(group, vkey, community): community id = the smallest vkey among its members."""
     spark = vertices.sparkSession
@@ -56,8 +58,10 @@ def louvain(
     while (span >> (levels - 1)) != 0:
         levels += 1
     membership = nodes.select("g", F.col("node").alias("vkey"), "node")
-    for level in range(levels):
-        scale = 1 << level
+    size = nodes.count()
+    level = 0
+    while True:
+        scale = 1 << min(level, levels - 1)
         strength = (
             links.select("g", F.col("a").alias("node"), "w")
             .unionByName(links.select("g", F.col("b").alias("node"), "w"))
@@ -108,6 +112,11 @@ def louvain(
             .agg(F.sum("w").alias("w"))
             .checkpoint()
         )
+        # once one tile spans each graph, keep contracting until a level merges nothing
+        before, size = size, nodes.count()
+        level += 1
+        if (level >= levels and size == before) or level >= levels + max_levels:
+            break
     return membership.select(F.col("g").alias(g), "vkey", F.col("node").alias("community"))
 
 
