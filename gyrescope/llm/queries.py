@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gyrescope.llm import mixing, perplexity, pieces, secrets, simhash
+from gyrescope.llm import hilbert, mixing, perplexity, personal, pieces, secrets, severity, simhash, stable
 from gyrescope.llm.spans import count_kind, span_list
+from gyrescope.llm.vectors import usable_vectors
 
 TOKENIZER = "piece_bpe_32k.model"
 
@@ -60,3 +61,33 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of each document, and whether decoding them gives the text back."""
     return pieces.encode_texts(read(spark, folder, "documents"), tokenizer_model())
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    rows = usable_vectors(read(spark, folder, "embeddings"))
+    return hilbert.nearest_neighbours(rows, rows.where("vec_id % 20 = 0"))
+
+
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate vectors of the same label: links, components and which to keep."""
+    return stable.near_vectors(read(spark, folder, "embeddings"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data found in each document: counts and positions."""
+    found = personal.find_personal_data(read(spark, folder, "documents"))
+    digest = _span_digest(F.col("spans"), personal.KINDS, personal.KINDS[:4])
+    return found.select("doc_id", *[c.alias(name) for name, c in digest.items()])
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected severity of toxic language in each document.
+
+    Grade 1 is a document labelled toxic, grade 2 one that is of no use besides.
+    """
+    docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
+    grade = F.when(F.col("toxic") == 0, 0).when(F.col("quality") == 0, 2).otherwise(1)
+    graded = labels.where("toxic IS NOT NULL").select("doc_id", grade.alias("grade"))
+    model = severity.train_severity(docs.select("doc_id", "text").join(graded, "doc_id"))
+    return severity.rate_severity(docs, model)
