@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BATCH_BYTES = 8_000_000
+STEM = 4
+EDGES = r"^[^\p{L}]+|[^\p{L}]+$"
 
 
 @dataclass
@@ -28,23 +30,29 @@ class OrdinalModel:
 
 
 def word_hits(texts: pa.Array, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(row of text, position in ``words``) of each distinct listed word of each text, by batches of texts.
+    """(row of text, position in ``words``) of each distinct listed feature of each text, by batches of texts.
 
-    A word is a run of letters in lower case. Texts must not be null.
+    Features are lower-case words without the punctuation around them, and the first
+    letters of longer words with a star, which stand for all endings. Texts must not
+    be null.
     """
     part = np.cumsum(pc.binary_length(texts).to_numpy()) // BATCH_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
     for a, b in zip(cuts, cuts[1:]):
-        split = pc.split_pattern_regex(pc.utf8_lower(texts.slice(a, b - a)), r"[^\p{L}]+")
-        at = pc.index_in(split.flatten(), words)
-        size = pc.list_value_length(split).to_numpy()
-        hit = np.flatnonzero(at.is_valid().to_numpy(zero_copy_only=False))
-        row = np.repeat(np.arange(a, b), size)[hit]
-        pairs = np.unique(row * len(words) + pc.drop_null(at).to_numpy())
+        split = pc.utf8_split_whitespace(pc.utf8_lower(texts.slice(a, b - a)))
+        coded = split.flatten().dictionary_encode()
+        bare = pc.replace_substring_regex(coded.dictionary, EDGES, "")
+        stem = pc.if_else(pc.greater(pc.utf8_length(bare), STEM), pc.binary_join_element_wise(pc.utf8_slice_codeunits(bare, 0, STEM), "*", ""), "")
+        row, which = np.repeat(np.arange(a, b), pc.list_value_length(split).to_numpy()), coded.indices.to_numpy()
+        pairs = []
+        for feature in (bare, stem):
+            at = pc.fill_null(pc.index_in(feature, words), -1).to_numpy()[which]
+            pairs.append((row * len(words) + at)[at >= 0])
+        pairs = np.unique(np.concatenate(pairs))
         yield pairs // len(words), pairs % len(words)
 
 
-def fit_ordinal(row: np.ndarray, word: np.ndarray, grade: np.ndarray, n_words: int, *, steps: int = 400, penalty: float = 1e-3) -> tuple:
+def fit_ordinal(row: np.ndarray, word: np.ndarray, grade: np.ndarray, n_words: int, *, steps: int = 400, penalty: float = 1e-4) -> tuple:
     """(weights, thresholds) that maximise the likelihood of the grades, by Adam on all rows.
 
     Thresholds stay in order, as each is the one before plus a positive gap.
@@ -91,8 +99,10 @@ def train_severity(
     nothing = OrdinalModel([], np.zeros(0), np.array([np.log((clean + 1) / (rest + 1))]))
     if not clean or not rest:
         return nothing
-    words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word")
-    counts = sample.select("grade", words).groupBy("word").agg(
+    bare = F.transform(F.split(F.lower("text"), r"\s+"), lambda w: F.regexp_replace(w, EDGES, ""))
+    stems = F.transform(F.filter("bare", lambda w: F.length(w) > STEM), lambda w: F.concat(F.left(w, F.lit(STEM)), F.lit("*")))
+    words = F.explode(F.array_distinct(F.concat("bare", stems))).alias("word")
+    counts = sample.select("grade", bare.alias("bare")).select("grade", words).groupBy("word").agg(
         F.sum((F.col("grade") == 0).cast("long")).alias("a"), F.sum((F.col("grade") > 0).cast("long")).alias("b")
     )
     share = (F.col("a") + F.col("b")) / (clean + rest)
