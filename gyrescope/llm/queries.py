@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gyrescope.llm import hilbert, mixing, perplexity, personal, pieces, secrets, severity, simhash, stable
+from gyrescope.llm import hilbert, mixing, perplexity, personal, pieces, repeats, secrets, severity, simhash, stable
 from gyrescope.llm.spans import count_kind, span_list
 from gyrescope.llm.vectors import usable_vectors
 
@@ -91,3 +91,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     graded = labels.where("toxic IS NOT NULL").select("doc_id", grade.alias("grade"))
     model = severity.train_severity(docs.select("doc_id", "text").join(graded, "doc_id"))
     return severity.rate_severity(docs, model)
+
+
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without 50-byte strings of earlier documents."""
+    found = repeats.remove_repeats(read(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
