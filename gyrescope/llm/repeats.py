@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 LENGTH, ANCHOR = 50, 20
 SHIFTS = LENGTH - ANCHOR  # how far an anchor may lie behind the start of its string
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 10_000_000
 PIECE = 1_000_000
+CONTEXTS = 40_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
 NEVER = np.uint64(2**64 - 1)
 
@@ -113,6 +114,14 @@ def _shared_hashes(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"to": rows["block"], "part": rows["shard"], "bits": [np.packbits(b).tobytes() for b in bits]})
 
 
+def _prefix_hashes(rows: np.ndarray) -> np.ndarray:
+    """Polynomial hash of each row's first 0, 1, 2, ... bytes."""
+    prefix = np.zeros((len(rows), rows.shape[1] + 1), np.uint64)
+    for k in range(rows.shape[1]):
+        prefix[:, k + 1] = prefix[:, k] * BASE + rows[:, k] + np.uint64(1)
+    return prefix
+
+
 def _earlier_strings(context: np.ndarray, before: np.ndarray, after: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First and last shift at which each context holds a 50-byte string of a smaller document; -1 for none.
 
@@ -121,9 +130,7 @@ def _earlier_strings(context: np.ndarray, before: np.ndarray, after: np.ndarray,
     counts; texts that only share the hash are sorted again among themselves.
     """
     order = np.argsort(doc, kind="stable")
-    prefix = np.zeros((len(doc), context.shape[1] + 1), np.uint64)
-    for k in range(context.shape[1]):
-        prefix[:, k + 1] = prefix[:, k] * BASE + context[:, k] + np.uint64(1)
+    prefix = _prefix_hashes(context)
     first, last = np.full(len(doc), -1), np.full(len(doc), -1)
     for shift in range(SHIFTS + 1):
         rows = order[(before[order] >= SHIFTS - shift) & (after[order] >= shift + ANCHOR)]
@@ -166,7 +173,7 @@ def remove_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
 
     def surroundings(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         """Bytes around shared anchors by shard; what the block can settle itself goes out as settled spans."""
-        names = ["shard", "to", "context", "numbers"]
+        names = ["shard", "to", "context", "docs", "places"]
         if not len(rows) or not len(answers):
             return pd.DataFrame(columns=names)
         block = _Block(rows)
@@ -190,29 +197,37 @@ def remove_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
         long = ~own & (before + after >= LENGTH)
         to, out = int(rows["block"].iloc[0]), []
         settled = np.stack([at - before, at + after], axis=1)[long].astype(np.int64)
-        out.append((to % blocks, to, b"", _merge(settled).tobytes()))
-        numbers = np.stack([block.ids[doc], at, before, after], axis=1)[own].astype(np.int64)
-        context, shard = context[own], (hashes[own] >> np.uint64(32)) % np.uint64(blocks)
+        out.append((to % blocks, to, b"", _merge(settled).tobytes(), b""))
+        whole, docs, places = whole[own], block.ids[doc[own]], at[own].astype(np.int32)
+        shard = (hashes[own] >> np.uint64(32)) % np.uint64(blocks)
         order = np.argsort(shard, kind="stable")
         cuts = np.searchsorted(shard[order], np.arange(blocks + 1))
         for k in np.flatnonzero(np.diff(cuts)):
             part = order[cuts[k] : cuts[k + 1]]
-            out.append((int(k), to, context[part].tobytes(), numbers[part].tobytes()))
+            out.append((int(k), to, whole[part].tobytes(), docs[part].tobytes(), places[part].tobytes()))
         return pd.DataFrame(out, columns=names)
 
     def settle(rows: pd.DataFrame) -> pd.DataFrame:
         """Spans (from, to) to remove in each block."""
-        open_rows = rows[rows["context"].map(len) > 0]
-        out = [(to, spans) for to, spans, c in zip(rows["to"], rows["numbers"], rows["context"]) if not c]
-        if len(open_rows):
-            numbers = [np.frombuffer(v, np.int64).reshape(-1, 4) for v in open_rows["numbers"]]
-            context = np.frombuffer(b"".join(open_rows["context"]), np.uint8).reshape(-1, SHIFTS + LENGTH)
-            doc, at, before, after = np.concatenate(numbers).T
-            first, last = _earlier_strings(context, before, after, doc)
-            spans = np.stack([at - SHIFTS + first, at - SHIFTS + last + LENGTH], axis=1)
-            for to, part, hit in zip(open_rows["to"], *(np.split(v, np.cumsum([len(n) for n in numbers])[:-1]) for v in (spans, first >= 0))):
-                if hit.any():
-                    out.append((to, _merge(part[hit]).tobytes()))
+        is_open = rows["context"].map(len) > 0
+        out = list(zip(rows["to"][~is_open], rows["docs"][~is_open]))
+        if is_open.any():
+            rows = rows[is_open]
+            whole = np.frombuffer(b"".join(rows["context"]), np.uint8).reshape(-1, SHIFTS + LENGTH + 2)
+            doc, at = np.frombuffer(b"".join(rows["docs"]), np.int64), np.frombuffer(b"".join(rows["places"]), np.int32)
+            first, last = np.full(len(doc), -1), np.full(len(doc), -1)
+            # Some anchors at a time, so that the prefix hashes stay small.
+            turn = _prefix_hashes(whole[:, SHIFTS : SHIFTS + ANCHOR])[:, -1] >> np.uint64(40)
+            turn = turn % np.uint64(len(doc) // CONTEXTS + 1)
+            for k in range(len(doc) // CONTEXTS + 1):
+                now = np.flatnonzero(turn == k)
+                first[now], last[now] = _earlier_strings(whole[now, :-2], whole[now, -2], whole[now, -1], doc[now])
+            spans = np.stack([at - SHIFTS + first, at - SHIFTS + last + LENGTH], axis=1).astype(np.int64)
+            ends = np.cumsum([len(v) // 8 for v in rows["docs"]])
+            for to, start, end in zip(rows["to"], [0, *ends[:-1]], ends):
+                hit = np.flatnonzero(first[start:end] >= 0) + start
+                if len(hit):
+                    out.append((to, _merge(spans[hit]).tobytes()))
         return pd.DataFrame(out, columns=["target", "spans"])
 
     def cut(rows: pd.DataFrame, removals: pd.DataFrame) -> pd.DataFrame:
@@ -231,7 +246,7 @@ def remove_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     offers = dealt.groupBy("block").applyInPandas(lambda rows: offer(rows), "shard int, block int, hashes binary")
     answers = offers.groupBy("shard").applyInPandas(lambda rows: _shared_hashes(rows), "to int, part int, bits binary")
     asked = dealt.groupBy("block").cogroup(answers.groupBy("to"))
-    around = asked.applyInPandas(lambda a, b: surroundings(a, b), "shard int, to int, context binary, numbers binary")
+    around = asked.applyInPandas(lambda a, b: surroundings(a, b), "shard int, to int, context binary, docs binary, places binary")
     removals = around.groupBy("shard").applyInPandas(lambda rows: settle(rows), "target int, spans binary")
     return (
         dealt.groupBy("block")
