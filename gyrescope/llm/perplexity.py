@@ -101,7 +101,7 @@ def fit_model(texts: DataFrame) -> np.ndarray:
     for _ in range(ORDER - 1):
         tail = F.col("gram").bitwiseAND((1 << SYMBOL_BITS * (ORDER - len(levels))) - 1)
         levels.append(levels[-1].groupBy(tail.alias("gram")).agg(F.count("*").alias("n")))
-    chance = np.full(1, 1.0 / SYMBOLS)
+    chance = np.full(SYMBOLS, 1 / SYMBOLS, np.float32)
     for order, counts in enumerate(reversed(levels), 1):
         one, two, more = _discounts(counts)
         cut = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
@@ -112,13 +112,16 @@ def fit_model(texts: DataFrame) -> np.ndarray:
         )
         rows = seen.toArrow()
         gram, at = rows["gram"].to_numpy(), rows["context"].to_numpy()
-        rest = np.ones(SYMBOLS ** (order - 1))
+        rest = np.ones(SYMBOLS ** (order - 1), np.float32)
         rest[at] = rows["rest"].to_numpy()
-        # The order below, for each context without its first symbol.
-        lower = np.tile(chance.reshape(-1, SYMBOLS if order > 1 else 1), (SYMBOLS if order > 2 else 1, 1))
-        chance = (rest[:, None] * np.broadcast_to(lower, (len(rest), lower.shape[1])) * np.ones(SYMBOLS)).ravel()
+        # Each context leaves what it frees to the order below, that is, to the context without its first symbol.
+        if order > 1:
+            chance = rest.reshape(SYMBOLS, -1, 1) * chance.reshape(1, -1, SYMBOLS)
+        else:
+            chance = rest * chance
+        chance = chance.reshape(-1)
         chance[gram] += rows["own"].to_numpy()
-    return np.log(chance).astype(np.float32)
+    return np.log(chance, out=chance)
 
 
 def perplexities(docs: DataFrame, model: np.ndarray, *, keep: list[str]) -> DataFrame:

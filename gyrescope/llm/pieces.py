@@ -17,8 +17,9 @@ SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 WORD = f"{SPACE}*[^{SPACE}]+|{SPACE}+"
-BATCH_BYTES = 16_000_000
+BATCH_BYTES = 8_000_000
 WORDS_PER_SEQUENCE = 2_000
+SEQUENCES = 8
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -141,9 +142,12 @@ class _Coder:
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all words, number of ids of each): many words to a sequence, the sequences in parallel."""
         groups = [words[k : k + WORDS_PER_SEQUENCE] for k in range(0, len(words), WORDS_PER_SEQUENCE)]
-        found = self.tokenizer.encode_batch(groups, is_pretokenized=True, add_special_tokens=False)
-        ids = [np.array(e.ids, np.int32) for e in found]
-        sizes = [np.bincount(np.array(e.word_ids, np.int64), minlength=len(g)) for e, g in zip(found, groups)]
+        ids, sizes = [], []
+        for k in range(0, len(groups), SEQUENCES):
+            part = groups[k : k + SEQUENCES]
+            for words, found in zip(part, self.tokenizer.encode_batch(part, is_pretokenized=True, add_special_tokens=False)):
+                ids.append(np.array(found.ids, np.int32))
+                sizes.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(words)))
         return np.concatenate([np.zeros(0, np.int32), *ids]), np.concatenate([np.zeros(0, np.int64), *sizes])
 
     def encode(self, texts: pa.Array) -> tuple[pa.ListArray, pa.Array]:

@@ -92,6 +92,8 @@ class _Block:
 
     def by_shard(self, hashes: np.ndarray, text: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
         """(shard, hashes in it): each distinct hash, twice if several documents of the block hold it."""
+        if not len(hashes):
+            return
         doc = self.ids[text]
         order = np.lexsort((doc, hashes))
         value, doc = hashes[order], doc[order]
