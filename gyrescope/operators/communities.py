@@ -115,8 +115,10 @@ def louvain(
         # once one tile spans each graph, keep contracting until a level merges nothing
         before, size = size, nodes.count()
         level += 1
-        if (level >= levels and size == before) or level >= levels + max_levels:
+        if level >= levels and size == before:
             break
+        if level >= levels + max_levels:
+            raise RuntimeError("Louvain levels did not converge")
     return membership.select(F.col("g").alias(g), "vkey", F.col("node").alias("community"))
 
 
@@ -165,5 +167,7 @@ def _local_moving(links: pd.DataFrame, nodes: pd.DataFrame, max_passes: int) ->
                     moved = True
             if not moved:
                 break
+        else:
+            raise RuntimeError("Louvain's moving phase did not settle")
     smallest = pd.Series(keys).groupby(comm).transform("min").to_numpy()
     return pd.DataFrame({"g": np.full(n, gid, dtype="int64"), "node": keys.astype("int64"), "comm": smallest.astype("int64")})

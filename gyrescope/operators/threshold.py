@@ -1,11 +1,10 @@
 """Hotspot threshold and labels.
 
 The exact threshold is a nearest-rank quantile: the smallest observed value v
-such that at least ``q`` of the rows are at most v. It is found by distributed
-narrowing: each pass counts rows per equal-width bucket of the current value
-range (a bounded aggregate of at most ``buckets + 1`` rows), keeps the bucket
-holding the target rank, and stops once few enough rows remain to rank them by
-distinct value. No pass holds more than a bounded number of values anywhere.
+such that at least ``q`` of the rows are at most v. It is found by narrowing:
+approximate quantiles bracket the wanted rank, one scan counts the rows below and
+at each of them, and the next round looks inside the bracket. Only a few numbers
+per round leave the executors.
 """
 
 from __future__ import annotations
@@ -16,52 +15,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def exact_quantile(
-    df: DataFrame,
-    col: str,
-    q: float = 0.75,
-    *,
-    buckets: int = 4096,
-    max_distinct: int = 200_000,
-) -> tuple[float | None, int]:
+def exact_quantile(df: DataFrame, col: str, q: float = 0.75, *, accuracy: int = 10_000) -> tuple[float | None, int]:
     """Nearest-rank ``q``-quantile of ``col`` and the row count; NULL values count as rows.
 
     Returns ``(None, 0)`` on empty input. Callers fill NULL beforehand when
     NULL should count as a value.
+
+    Each round takes two scans: one for observed values just below, at and just
+    above the wanted rank, one to count the rows below and at them. The next
+    round looks between two of those values only, about three rows in
+    ``accuracy``, so a second round mostly ends it. At least one distinct value
+    drops out per round, so ties and infinite values end as well.
     """
     values = df.select(F.col(col).cast("double").alias("v"))
-    stats = values.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
-    n = int(stats["n"])
-    if n == 0:
-        return None, 0
-    rank = max(1, math.ceil(q * n))
-    lo, hi = stats["lo"], stats["hi"]
-    below = 0  # rows strictly below lo
-    inside = n
+    n, known = values.agg(F.count(F.lit(1)), F.count("v")).first()
+    if known == 0:
+        return None, n
+    rank = min(max(1, math.ceil(q * n)), known)
+    window, below, inside = values.where("v IS NOT NULL"), 0, known
     while True:
-        if lo == hi:
-            return float(lo), n
-        window = values.where((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi)))
-        if inside <= max_distinct:
-            counts = window.groupBy("v").count().orderBy("v").collect()
-            seen = below
-            for row in counts:
-                seen += row["count"]
-                if seen >= rank:
-                    return float(row["v"]), n
-            raise AssertionError("rank not reached")
-        grouped = (
-            window.groupBy(F.width_bucket(F.col("v"), F.lit(lo), F.lit(hi), F.lit(buckets)).alias("b"))
-            .agg(F.count(F.lit(1)).alias("c"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-            .orderBy("b")
-            .collect()
-        )
-        seen = below
-        for row in grouped:
-            if seen + row["c"] >= rank:
-                below, inside, lo, hi = seen, int(row["c"]), row["lo"], row["hi"]
+        shares = [min(max((rank - below) / inside + step / accuracy, 0.0), 1.0) for step in (-1.5, 0, 1.5)]
+        marks = sorted(set(window.agg(F.percentile_approx("v", shares, accuracy)).first()[0]))
+        counts = window.agg(
+            *[F.count(F.when(F.col("v") < F.lit(m), 1)) for m in marks], *[F.count(F.when(F.col("v") == F.lit(m), 1)) for m in marks]
+        ).first()
+        low, start, end = None, below, below + inside
+        for mark, less, equal in zip(marks, counts, counts[len(marks) :]):
+            if below + less < rank <= below + less + equal:
+                return float(mark), n
+            if rank <= below + less:
+                window, end = window.where(F.col("v") < F.lit(mark)), below + less
                 break
-            seen += row["c"]
+            low, start = mark, below + less + equal
+        if low is not None:
+            window = window.where(F.col("v") > F.lit(low))
+        below, inside = start, end - start
 
 
 def approx_quantile(df: DataFrame, col: str, q: float = 0.75, accuracy: int = 100) -> DataFrame:

@@ -137,18 +137,33 @@ def ingest_feed(feed: DataFrame, out_dir: str) -> DataFrame:
 
     Both tables are partitioned by file_name and written with dynamic
     partition overwrite, so a new delivery replaces exactly the earlier
-    output of its own files.
+    output of its own files. Each delivered file also leaves a row without
+    line_no in both tables, so that its partition is replaced even where it
+    has no rows any more; :func:`landed` leaves those rows out.
     """
     parsed, quarantine = parse_readings(feed)
+    files = feed.select("file_name").distinct()
     for name, table in [("readings", parsed), ("quarantine", quarantine)]:
         (
-            table.write.mode("overwrite")
+            table.unionByName(files, allowMissingColumns=True)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("file_name")
             .parquet(f"{out_dir}/{name}")
         )
-    stored = feed.sparkSession.read.parquet(f"{out_dir}/readings")
-    return stored.select("file_name", "line_no", "obs_date", *MEASURE_NAMES)
+    return landed(feed.sparkSession, out_dir, "readings")
+
+
+LANDED = {
+    "readings": f"file_name string, line_no int, obs_date date, {', '.join(f'{name} double' for name in MEASURE_NAMES)}",
+    "quarantine": "file_name string, line_no int, line string, reason string",
+}
+
+
+def landed(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """The table ``readings`` or ``quarantine`` as :func:`ingest_feed` left it below ``out_dir``."""
+    rows = spark.read.schema(LANDED[name]).parquet(f"{out_dir}/{name}").where("line_no IS NOT NULL")
+    return rows.select("file_name", *[c for c in rows.columns if c != "file_name"])
 
 
 # ---------------------------------------------------------------- export
@@ -165,6 +180,7 @@ def write_readings_csv(df: DataFrame, path: str) -> None:
         .option("emptyValue", "")
         .option("nanValue", "NaN")
         .option("timestampFormat", TIMESTAMP_FORMAT)
+        .option("timeZone", "UTC")
         .csv(path)
     )
 
@@ -178,5 +194,6 @@ def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("nullValue", "")
         .option("nanValue", "NaN")
         .option("timestampFormat", TIMESTAMP_FORMAT)
+        .option("timeZone", "UTC")
         .csv(path)
     )

@@ -21,9 +21,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from gyrescope.functions import fill_zero, grid_centre, grid_index
+from gyrescope.functions import fill_zero, grid_centre, grid_index, utc_date
 from gyrescope.session import checkpoint_root
+from gyrescope.sources.tables import READINGS
 
 BUCKETS = 64
 
@@ -67,10 +69,11 @@ class KeyedStore:
     latest: bool = True
     buckets: int = BUCKETS
 
-    def read(self, spark: SparkSession) -> DataFrame | None:
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame | None:
+        """The stored rows, or None before the first batch; ``schema`` is that of the rows merged in."""
         if not _exists(spark, self.path):
             return None
-        return spark.read.parquet(self.path)
+        return spark.read.schema(schema).parquet(self.path)
 
     def _merge(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame | None, DataFrame]:
         """(old rows of the touched buckets, merged rows of those buckets), both checkpointed."""
@@ -80,7 +83,7 @@ class KeyedStore:
             "*", F.lit(batch_id).cast("long").alias("stored_in"), _bucket("reading_id", self.buckets).alias("bucket")
         )
         incoming = incoming.checkpoint()
-        current = self.read(spark)
+        current = self.read(spark, incoming.schema)
         if current is None:
             return None, incoming
         touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]  # at most ``buckets`` ids
@@ -110,7 +113,7 @@ class KeyedStore:
         if _exists(spark, f"{changes_path}/batch_id={batch_id}"):
             _old, merged = self._merge(batch, batch_id)
             _write_partitions(merged, self.path, "bucket")
-            stored = spark.read.parquet(changes_path)
+            stored = spark.read.schema(_changes_schema(batch)).parquet(changes_path)
             return stored.where(F.col("batch_id") == batch_id).drop("batch_id")
         old, merged = self._merge(batch, batch_id)
         added = merged.where(F.col("stored_in") == batch_id).drop("bucket")
@@ -125,7 +128,12 @@ class KeyedStore:
             changes = changes.unionByName(replaced)
         _write_partitions(changes.withColumn("batch_id", F.lit(batch_id).cast("long")), changes_path, "batch_id")
         _write_partitions(merged, self.path, "bucket")
-        return spark.read.parquet(changes_path).where(F.col("batch_id") == batch_id).drop("batch_id")
+        stored = spark.read.schema(_changes_schema(batch)).parquet(changes_path)
+        return stored.where(F.col("batch_id") == batch_id).drop("batch_id")
+
+
+def _changes_schema(batch: DataFrame) -> StructType:
+    return StructType([*batch.schema.fields]).add("stored_in", "long").add("sign", "integer").add("batch_id", "long")
 
 
 def _cells(df: DataFrame) -> DataFrame:
@@ -167,11 +175,17 @@ def ingest_stream(stream: DataFrame, sensors: DataFrame, out_dir: str) -> None:
 
 
 def stored_readings(spark: SparkSession, out_dir: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/readings").select(*columns)
+    """Columns of the stored readings; no rows if no reading has been accepted."""
+    if not _exists(spark, f"{out_dir}/readings"):
+        return spark.createDataFrame([], READINGS).select(*columns)
+    return spark.read.schema(READINGS).parquet(f"{out_dir}/readings").select(*columns)
 
 
 # ---------------------------------------------------------------- live cell statistics
 
+CELLS = "cell_lat double, cell_lon double, n long, total double, max_conc double, last_obs_ts timestamp"
+STORED_CELLS = f"{CELLS}, version long, slot int"
+
 
 def cell_stats_stream(stream: DataFrame, out_dir: str) -> None:
     """Keep ``out_dir/cells`` current: per-cell count, mean and max concentration, last obs_ts.
@@ -204,7 +218,7 @@ def cell_stats_stream(stream: DataFrame, out_dir: str) -> None:
         prev = _previous_cells(spark, cells_path, batch_id)
         if prev is None:
             prev = spark.createDataFrame(
-                [], "cell_lat double, cell_lon double, n long, total double, max_conc double, last_obs_ts timestamp"
+                [], CELLS
             )
         joined = prev.join(delta, on=key, how="full_outer")
         stale = (F.col("del_max").isNotNull() & (F.col("del_max") >= F.col("max_conc"))) | (
@@ -220,7 +234,7 @@ def cell_stats_stream(stream: DataFrame, out_dir: str) -> None:
         ).checkpoint()
         stale_cells = updated.where(F.col("_stale") & (F.col("n") > 0)).select(*key)
         rebuilt = (
-            _cells(store.read(spark))
+            _cells(store.read(spark, StructType([*cols.schema.fields]).add("stored_in", "long").add("bucket", "integer")))
             .join(stale_cells, on=key, how="left_semi")
             .groupBy(*key)
             .agg(
@@ -243,7 +257,7 @@ def _previous_cells(spark: SparkSession, cells_path: str, batch_id: int) -> Data
     """The cell table of the latest batch before ``batch_id``, or None."""
     if not _exists(spark, cells_path):
         return None
-    tables = spark.read.parquet(cells_path).where(F.col("version") < batch_id)
+    tables = spark.read.schema(STORED_CELLS).parquet(cells_path).where(F.col("version") < batch_id)
     versions = [r["version"] for r in tables.select("version").distinct().collect()]  # at most two slots
     if not versions:
         return None
@@ -252,7 +266,10 @@ def _previous_cells(spark: SparkSession, cells_path: str, batch_id: int) -> Data
 
 def current_cells(spark: SparkSession, cells_path: str) -> DataFrame:
     """Per-cell statistics of the latest batch: readings, mean and max concentration, last obs_ts."""
-    tables = spark.read.parquet(cells_path)
+    if _exists(spark, cells_path):
+        tables = spark.read.schema(STORED_CELLS).parquet(cells_path)
+    else:
+        tables = spark.createDataFrame([], STORED_CELLS)
     latest = tables.agg(F.max("version")).first()[0]
     return tables.where(F.col("version") == latest).select(
         "cell_lat",
@@ -268,6 +285,7 @@ def current_cells(spark: SparkSession, cells_path: str) -> DataFrame:
 
 
 LATE_AFTER_HOURS = 48
+HOUR_MICROS = 3_600_000_000
 
 # Schemas of the daily-count job's own tables, partition columns last.
 COUNTED = "cell_lat double, cell_lon double, conc double, day date, batch_id long"
@@ -299,7 +317,7 @@ def daily_counts_stream(stream: DataFrame, out_dir: str) -> None:
         tagged = new.withColumn("_late", late).withColumn("batch_id", F.lit(batch_id).cast("long")).checkpoint()
         _write_partitions(tagged.where(F.col("_late")).drop("_late", "stored_in"), f"{out_dir}/late", "batch_id")
         counted = _cells(tagged.where(~F.col("_late"))).select(
-            F.to_date("obs_ts").alias("day"), "cell_lat", "cell_lon", "conc", "batch_id"
+            utc_date("obs_ts").alias("day"), "cell_lat", "cell_lon", "conc", "batch_id"
         )
         _write_partitions(counted, f"{out_dir}/counted", "day", "batch_id")
         mark = rows.agg(F.max("ingest_ts").alias("seen")).withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -315,8 +333,9 @@ def close_days(spark: SparkSession, out_dir: str, batch_id: int | None = None) -
     """Write the counts of every newly closed day to ``out_dir/daily``.
 
     With ``batch_id`` a day is closed when the greatest ingest_ts logged up to
-    that batch is 48 hours past the day's end; without it (end of input)
-    every counted day is closed.
+    that batch is 48 hours past the day's end. Without it (end of input) the
+    counts of all open days are written as they stand. Those days stay open, so
+    readings that arrive in a later run are counted and replace them.
     """
     if not _exists(spark, f"{out_dir}/days"):
         return
@@ -327,13 +346,14 @@ def close_days(spark: SparkSession, out_dir: str, batch_id: int | None = None) -
             spark.read.schema(MARKS_LOG)
             .parquet(f"{out_dir}/marks")
             .where(F.col("batch_id") <= batch_id)
-            .agg(F.max("seen"))
+            .agg(F.unix_micros(F.max("seen")))
             .first()[0]
         )
         if seen is None:
             return
-        limit = F.lit(seen) - F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")
-        days = days.where(F.date_add("day", 1).cast("timestamp") <= limit)
+        # Days end at midnight UTC, whatever the session's time zone.
+        last_closed = (seen - LATE_AFTER_HOURS * HOUR_MICROS) // (24 * HOUR_MICROS) - 1
+        days = days.where(F.unix_date("day") <= last_closed)
     todo = days.select("day").distinct()
     if _exists(spark, f"{out_dir}/closed"):
         closed = spark.read.schema(DAYS_LOG).parquet(f"{out_dir}/closed").select("day")
@@ -347,8 +367,8 @@ def close_days(spark: SparkSession, out_dir: str, batch_id: int | None = None) -
         F.count(F.lit(1)).alias("readings"), F.avg("conc").alias("avg_concentration")
     )
     _write_partitions(daily.checkpoint(), f"{out_dir}/daily", "day")
-    tag = -1 if batch_id is None else batch_id
-    _write_partitions(todo.withColumn("batch_id", F.lit(tag).cast("long")), f"{out_dir}/closed", "batch_id")
+    if batch_id is not None:
+        _write_partitions(todo.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{out_dir}/closed", "batch_id")
 
 
 # ---------------------------------------------------------------- hotspot labels
