@@ -17,9 +17,9 @@ SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 WORD = f"{SPACE}*[^{SPACE}]+|{SPACE}+"
-BATCH_BYTES = 8_000_000
+BATCH_BYTES = 3_000_000
 WORDS_PER_SEQUENCE = 2_000
-SEQUENCES = 8
+SEQUENCES = 4
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
