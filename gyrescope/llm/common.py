@@ -22,6 +22,41 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+FILTER_BITS = 1 << 26
+
+
+def _perhaps_listed(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` with column ``_listed``: false only where doc_id is surely not in ``ids``.
+
+    One bit per hashed id goes to every executor, in pages of 4 KB. There are at most
+    2,049 pages (8 MB) however many ids there are.
+    """
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(FILTER_BITS))
+    pages = (
+        ids.select(place.alias("_place"))
+        .groupBy(F.bitmap_bucket_number("_place").alias("_page"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_bits"))
+    )
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    listed = F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))
+    return docs.join(F.broadcast(pages), F.bitmap_bucket_number(place) == F.col("_page"), "left").select(
+        *docs.columns, listed.alias("_listed")
+    )
+
+
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose doc_id is in ``ids``; hardly any other text is shuffled."""
+    return _perhaps_listed(docs, ids).where("_listed").join(ids.hint("merge"), "doc_id", "left_semi").select(docs.columns)
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose doc_id is not in ``ids``, null ones among them; few of those that stay are shuffled."""
+    rows = _perhaps_listed(docs, ids)
+    unsure = rows.where("_listed").join(ids.hint("merge"), "doc_id", "left_anti")
+    return rows.where("NOT _listed").unionByName(unsure).select(docs.columns)
+
+
 def split_cells(rows: DataFrame, cell: str, item: Column, most: int) -> DataFrame:
     """Deal the rows of each cell to blocks of about ``most`` rows that together hold every pair.
 

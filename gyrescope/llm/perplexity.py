@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gyrescope.llm.common import stored
+from gyrescope.llm.common import stored, with_ids, without_ids
 
 ORDER = 4
 SYMBOL_BITS = 6
@@ -159,7 +159,7 @@ def classify_quality(
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "lang", "text")
     marks = trusted_ids.select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
-    model = fit_model(rows.join(marks, "doc_id", "left_semi"))
+    model = fit_model(with_ids(rows, marks))
     scores = stored(perplexities(rows, model, keep=["doc_id", "lang"]), "perplexities")
     limits = (
         scores.join(marks, "doc_id", "left_semi")
@@ -175,4 +175,4 @@ def classify_quality(
 def keep_quality(docs: DataFrame, trusted_ids: DataFrame, **options: float) -> DataFrame:
     """The documents that :func:`classify_quality` keeps, with all their columns."""
     verdicts = stored(classify_quality(docs, trusted_ids, **options), "quality")
-    return docs.join(verdicts.where("NOT keep").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without_ids(docs, verdicts.where("NOT keep").select("doc_id"))

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gyrescope.llm.common import merge_labels, pairs_in_blocks, split_cells, stored
+from gyrescope.llm.common import merge_labels, pairs_in_blocks, split_cells, stored, without_ids
 from gyrescope.operators.graph import connected_components
 
 SEGMENT_BITS = 2
@@ -151,4 +151,4 @@ def drop_near_duplicates(docs: DataFrame, *, shingle: int = 4, max_distance: int
     """
     groups = stored(simhash_groups(docs, shingle=shingle, max_distance=max_distance), "groups")
     gone = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    return without_ids(docs, gone)

@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from gyrescope.llm import mixing, perplexity, personal, pieces, repeats, secrets, severity, simhash
+from gyrescope.llm import common, mixing, perplexity, personal, pieces, repeats, secrets, severity, simhash
 from gyrescope.llm.spans import span_list
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, component_id int, spans int, copy int"
@@ -232,3 +232,15 @@ def test_empty_tables(spark):
     assert perplexity.classify_quality(none, none.select("doc_id")).count() == 0
     assert severity.train_severity(none.withColumn("grade", F.lit(1))).words == []
     assert secrets.redact(none).count() == 0
+
+
+@pytest.mark.parametrize("bits", [1 << 26, 64, 1])
+def test_rows_are_split_by_ids_whatever_the_filter_holds(spark, monkeypatch, bits):
+    monkeypatch.setattr(common, "FILTER_BITS", bits)
+    docs = table(spark, texts() * 20).withColumn("doc_id", F.expr("CASE WHEN doc_id % 50 < 49 THEN doc_id DIV 2 END"))
+    ids = docs.where("doc_id % 7 = 0").select("doc_id").distinct()
+    all_ids = [r["doc_id"] for r in docs.collect()]
+    found, rest = common.with_ids(docs, ids), common.without_ids(docs, ids)
+    assert found.columns == rest.columns == docs.columns
+    assert sorted(r["doc_id"] for r in found.collect()) == sorted(k for k in all_ids if k is not None and k % 7 == 0)
+    assert sorted(str(r["doc_id"]) for r in rest.collect()) == sorted(str(k) for k in all_ids if k is None or k % 7)
