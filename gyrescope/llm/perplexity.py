@@ -15,7 +15,7 @@ ORDER = 4
 SYMBOL_BITS = 6
 SYMBOLS = 1 << SYMBOL_BITS
 PUNCTUATION = ".,;:!?'\"()-/|"
-PIECE_CHARS = 2_000_000
+PIECE_CHARS = 300_000
 START = "\n" * (ORDER - 1)
 
 
@@ -142,6 +142,8 @@ def perplexities(docs: DataFrame, model: np.ndarray, *, keep: list[str]) -> Data
                 out[rows] = np.exp(-sums / (ends - starts))
             found = pa.array(out, mask=np.isnan(out))
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], found], schema.names)
+        batch = None
+        pa.default_memory_pool().release_unused()  # a worker waits for its next task with what it holds
 
     return docs.select(*keep, "text").mapInArrow(run, schema)
 

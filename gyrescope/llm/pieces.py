@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -174,6 +175,12 @@ class _Coder:
         return ids, pc.equal(back, self._prefixed(texts, " ").cast(pa.binary()))
 
 
+@lru_cache(maxsize=1)
+def _coder(data: bytes) -> _Coder:
+    """One for all tasks of a Python worker, as each new tokenizer leaves memory behind."""
+    return _Coder(data)
+
+
 def encode_texts(docs: DataFrame, model: bytes, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, n_tokens, token_ids, round_trip): each whole text encoded with a SentencePiece model.
 
@@ -186,7 +193,7 @@ def encode_texts(docs: DataFrame, model: bytes, *, doc_id: str = "doc_id", text:
     verify_parity(model, [piece.replace(SPACE, " ") for piece, _, kind in parse_model(model)["pieces"] if kind == NORMAL])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _Coder(model)
+        coder = _coder(model)
         for batch in batches:
             texts = pc.fill_null(batch.column(1), "")
             part = np.cumsum(pc.binary_length(texts).to_numpy()) // BATCH_BYTES
@@ -196,6 +203,8 @@ def encode_texts(docs: DataFrame, model: bytes, *, doc_id: str = "doc_id", text:
                 ids, same = coder.encode(own)
                 columns = [batch.column(0).slice(a, b - a), pc.list_value_length(ids), ids, same]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "token_ids", "round_trip"])
+                del own, ids, same, columns
+                pa.default_memory_pool().release_unused()
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     return rows.mapInArrow(run, "doc_id long, n_tokens int, token_ids array<int>, round_trip boolean")
