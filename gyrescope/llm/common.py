@@ -25,7 +25,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 FILTER_BITS = 1 << 26
 
 
-def _perhaps_listed(docs: DataFrame, ids: DataFrame) -> DataFrame:
+def perhaps_listed(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` with column ``_listed``: false only where doc_id is surely not in ``ids``.
 
     One bit per hashed id goes to every executor, in pages of 4 KB. There are at most
@@ -47,12 +47,12 @@ def _perhaps_listed(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose doc_id is in ``ids``; hardly any other text is shuffled."""
-    return _perhaps_listed(docs, ids).where("_listed").join(ids.hint("merge"), "doc_id", "left_semi").select(docs.columns)
+    return perhaps_listed(docs, ids).where("_listed").join(ids.hint("merge"), "doc_id", "left_semi").select(docs.columns)
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose doc_id is not in ``ids``, null ones among them; few of those that stay are shuffled."""
-    rows = _perhaps_listed(docs, ids)
+    rows = perhaps_listed(docs, ids)
     unsure = rows.where("_listed").join(ids.hint("merge"), "doc_id", "left_anti")
     return rows.where("NOT _listed").unionByName(unsure).select(docs.columns)
 

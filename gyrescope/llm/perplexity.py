@@ -1,4 +1,4 @@
-"""Quality classifier: perplexity under a modified Kneser-Ney character n-gram model of trusted text."""
+"""Quality classifier: perplexity under modified Kneser-Ney models of trusted text, of its characters and its words."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gyrescope.llm.common import stored, with_ids, without_ids
+from gyrescope.llm.wording import discounts, word_perplexities
 
 ORDER = 4
 SYMBOL_BITS = 6
@@ -78,17 +79,6 @@ def count_grams(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def _discounts(counts: DataFrame) -> list[float]:
-    """Discounts of n-grams counted once, twice, and three times or more (Chen and Goodman, 1999)."""
-    found = {int(r["n"]): r["of"] for r in counts.where("n <= 4").groupBy("n").agg(F.count("*").alias("of")).collect()}
-    n1, n2, n3, n4 = (found.get(k, 0) for k in (1, 2, 3, 4))
-    if not n1 or not n2:
-        return [0.5, 0.5, 0.5]
-    y = n1 / (n1 + 2 * n2)
-    raw = [1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3 if n3 else 1.0]
-    return [min(max(d, 0.05), k + 0.95) for k, d in enumerate(raw)]
-
-
 def fit_model(texts: DataFrame) -> np.ndarray:
     """Log probability of the last symbol of every possible n-gram, as an array of 64 ** 4 entries.
 
@@ -103,7 +93,7 @@ def fit_model(texts: DataFrame) -> np.ndarray:
         levels.append(levels[-1].groupBy(tail.alias("gram")).agg(F.count("*").alias("n")))
     chance = np.full(SYMBOLS, 1 / SYMBOLS, np.float32)
     for order, counts in enumerate(reversed(levels), 1):
-        one, two, more = _discounts(counts)
+        one, two, more = discounts(counts)
         cut = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
         context = F.shiftright("gram", SYMBOL_BITS)
         totals = counts.groupBy(context.alias("context")).agg(F.sum("n").alias("total"), F.sum(cut).alias("freed"))
@@ -151,26 +141,32 @@ def perplexities(docs: DataFrame, model: np.ndarray, *, keep: list[str]) -> Data
 def classify_quality(
     docs: DataFrame, trusted_ids: DataFrame, *, quantile: float = 0.99, margin: float = 1.2
 ) -> DataFrame:
-    """(doc_id, lang, perplexity, threshold, keep): does each document read like trusted text?
+    """(doc_id, lang, perplexity, threshold, word_perplexity, word_threshold, keep): does each document read like trusted text?
 
     ``docs`` has doc_id, lang and text; ``trusted_ids`` has the doc_id of trusted
-    documents, all of which train the model. A document is rejected if its perplexity
-    exceeds ``margin`` times the given quantile of the trusted documents of its
-    language. Where nothing can be said it is kept: null or empty texts, and languages
-    without trusted text. A null lang counts as a language of its own.
+    documents, all of which train the models. ``perplexity`` is per character and tells
+    odd spelling and signs, ``word_perplexity`` is per word and tells ordinary words in
+    an order that trusted text does not have. A document is rejected if either exceeds
+    ``margin`` times the given quantile of the trusted documents of its language. Where
+    nothing can be said it is kept: null or empty texts, and languages without trusted
+    text. A null lang counts as a language of its own.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "lang", "text")
+    rows = rows.withColumn("key", F.xxhash64("doc_id", "text"))
     marks = trusted_ids.select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
-    model = fit_model(with_ids(rows, marks))
-    scores = stored(perplexities(rows, model, keep=["doc_id", "lang"]), "perplexities")
+    trusted = with_ids(rows, marks)
+    by_character = stored(perplexities(rows, fit_model(trusted), keep=["doc_id", "lang", "key"]), "perplexities")
+    scores = stored(by_character.join(word_perplexities(rows, trusted), "key", "left"), "word-perplexities")
+    limit = lambda column: F.percentile_approx(column, quantile, 10_000) * margin
     limits = (
         scores.join(marks, "doc_id", "left_semi")
         .groupBy(F.col("lang").alias("_lang"))
-        .agg((F.percentile_approx("perplexity", quantile, 10_000) * margin).alias("threshold"))
+        .agg(limit("perplexity").alias("threshold"), limit("held_perplexity").alias("word_threshold"))
     )
-    rejected = F.coalesce(F.col("perplexity") > F.col("threshold"), F.lit(False))
+    exceeds = lambda column, most: F.coalesce(F.col(column) > F.col(most), F.lit(False))
+    rejected = exceeds("perplexity", "threshold") | exceeds("word_perplexity", "word_threshold")
     return scores.join(limits, F.col("lang").eqNullSafe(F.col("_lang")), "left").select(
-        "doc_id", "lang", "perplexity", "threshold", (~rejected).alias("keep")
+        "doc_id", "lang", "perplexity", "threshold", "word_perplexity", "word_threshold", (~rejected).alias("keep")
     )
 
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import re
 import struct
+from collections import Counter
 
 import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from gyrescope.llm import common, mixing, perplexity, personal, pieces, repeats, secrets, severity, simhash
+from gyrescope.llm import common, mixing, perplexity, personal, pieces, repeats, secrets, severity, simhash, wording
 from gyrescope.llm.spans import span_list
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, component_id int, spans int, copy int"
@@ -181,6 +182,44 @@ def test_language_model_sums_to_one_and_rejects_junk(spark):
     assert perplexity.classify_quality(docs, docs.limit(0)).where("keep").count() == 84
 
 
+def test_ordinary_words_in_disorder_are_rejected(spark, monkeypatch):
+    monkeypatch.setattr(wording, "COMMON", 300)
+    random = np.random.default_rng(5)
+    names = ["fox", "dog", "owl", "cat", "hen", "cow"]
+    line = lambda: f"the quick {random.choice(names)} jumps over the lazy {random.choice(names)} while seven wise {random.choice(names)}s watch from an old oak tree at night"
+    good = [" ".join(line() for _ in range(6)) for _ in range(120)]
+    mixed = [" ".join(random.permutation(text.split())) for text in good[100:]]
+    docs = table(spark, [*good, *mixed, "", None])
+    found = perplexity.classify_quality(docs, docs.where("doc_id < 80").select("doc_id")).collect()
+    assert sorted(r["doc_id"] for r in found if not r["keep"]) == list(range(120, 140))
+    assert len(found) == 142 and {r["word_perplexity"] for r in found if r["doc_id"] >= 140} == {None}
+
+
+def test_word_pairs_match_plain_kneser_ney(spark, monkeypatch):
+    monkeypatch.setattr(wording, "COMMON", 20)
+    random = np.random.default_rng(6)
+    rows = [" ".join(random.choice(PROSE.split()[:9], 7)) for _ in range(30)]
+    asked = ["the quick zebra jumps", "fox fox", *rows[:1]]
+    pairs = Counter(p for t in rows for p in zip(["<", *t.split()], [*t.split(), ">"]))
+    after = Counter(c for _, c in pairs)
+
+    def smoothed(counts):
+        one, two, more = wording.discounts(spark.createDataFrame([(n,) for n in counts.values()], "n long"))
+        return lambda n: {0: 0, 1: one, 2: two}.get(n, more)
+
+    cut, less = smoothed(pairs), smoothed(after)
+
+    def chance(b, c):
+        single = (after[c] - less(after[c]) + sum(map(less, after.values())) / (len(after) + 1)) / sum(after.values())
+        own = {p: n for p, n in pairs.items() if p[0] == b}
+        return (pairs[b, c] - cut(pairs[b, c]) + sum(map(cut, own.values())) * single) / sum(own.values()) if own else single
+
+    want = [np.exp(-np.mean([np.log(chance(b, c)) for b, c in zip(["<", *t.split()], [*t.split(), ">"])])) for t in asked]
+    keyed = lambda texts, start: spark.createDataFrame([(start + k, t) for k, t in enumerate(texts)], "key long, text string")
+    found = {r["key"]: r["word_perplexity"] for r in wording.word_perplexities(keyed(asked, 1000), keyed(rows, 0)).collect()}
+    assert [found[1000 + k] for k in range(3)] == pytest.approx(want)
+
+
 def test_severity_on_held_out_texts(spark):
     # The insults are made up for the test.
     random = np.random.default_rng(4)
