@@ -19,6 +19,8 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 WINDOW = 20
 # Character class of a candidate, and the bits a character of a window must carry to look random.
 CLASSES = {r"^[0-9a-fA-F]+$": 3.1, r"^[A-Z0-9]+$": 3.5, r"^[A-Za-z0-9+/_=-]+$": 3.7}
+# What a character adds to its window's sum: one count each for digits, a-f, A-F, G-Z and all others.
+DIGIT, LOWER_HEX, UPPER_HEX, UPPER, OTHER = (1 << 8 * k for k in range(5))
 # Strings that look random but are not secret: no digits, nothing but digits, UUIDs, paths and slugs of words, placeholders.
 ALLOWED = [
     r"^[^0-9]+$",
@@ -29,16 +31,35 @@ ALLOWED = [
 ]
 
 
+def _sort(char: str) -> int:
+    if char.isdigit():
+        return DIGIT
+    if char in "abcdef":
+        return LOWER_HEX
+    return UPPER_HEX if char in "ABCDEF" else UPPER if "G" <= char <= "Z" else OTHER
+
+
+def _window_limit(sorts: Column) -> Column:
+    """The limit for a window of digits and letters of a narrow class, whatever surrounds it; null for any other."""
+    mixed = (sorts.bitwiseAND(LOWER_HEX - 1) > 0) & (sorts >= LOWER_HEX)
+    hexadecimal, upper, _ = CLASSES.values()
+    capitals = (sorts < OTHER) & (sorts.bitwiseAND(UPPER_HEX - LOWER_HEX) == 0)
+    return F.when(mixed & (sorts < UPPER), hexadecimal).when(mixed & capitals, upper)
+
+
 def _entropy_spans(span: Column) -> Column:
     """Parts of one candidate where a sliding window's entropy exceeds the limit of its character class.
 
-    The state holds how often each character occurs in the window, and the sum of
-    n log2 n over them, from which the entropy follows. A step adds one character,
-    drops one, and corrects the sum by those two.
+    The class is the candidate's or the window's, whichever has the lower limit, so a
+    secret is found whether or not it is joined to a name (``id=...``). The state holds
+    how often each character and each sort of character occurs in the window, and the
+    sum of n log2 n over the characters, from which the entropy follows. A step adds one
+    character, drops one, and corrects the sums by those two.
     """
     text = span["found"]
     limit = F.coalesce(*[F.when(text.rlike(shape), F.lit(bits)) for shape, bits in CLASSES.items()], F.lit(99.0))
     codes = F.transform(F.split(text, ""), lambda c: F.ascii(c))
+    sort = F.array(F.lit(0).cast("long"), *[F.lit(_sort(chr(code))).cast("long") for code in range(1, 128)])
     weight = F.array(*[F.lit(0.0 if n < 2 else n * log2(n)) for n in range(WINDOW + 2)])
 
     def step(state: Column, at: Column) -> Column:
@@ -48,7 +69,8 @@ def _entropy_spans(span: Column) -> Column:
         change = F.get(weight, more + 1) - F.get(weight, more) + F.get(weight, less - 1) - F.get(weight, less)
         total = state["total"] + F.when(new == old, 0.0).when(old == 0, F.get(weight, more + 1) - F.get(weight, more)).otherwise(change)
         counts = F.transform(state["counts"], lambda n, code: n + (code == new).cast("int") - ((code == old) & (old > 0)).cast("int"))
-        random = (at >= WINDOW) & (F.lit(log2(WINDOW)) - total / WINDOW > limit)
+        sorts = state["sorts"] + F.get(sort, new) - F.get(sort, old)
+        random = (at >= WINDOW) & (F.lit(log2(WINDOW)) - total / WINDOW > F.least(limit, _window_limit(sorts)))
         start, end = span["start"] + at - WINDOW, span["start"] + at
         last = F.element_at(state["spans"], -1)
         joins = (F.size(state["spans"]) > 0) & (F.try_element_at(state["spans"], F.lit(-1))["end"] >= start)
@@ -59,10 +81,13 @@ def _entropy_spans(span: Column) -> Column:
             .when(random, F.concat(state["spans"], F.array(own)))
             .otherwise(state["spans"])
         )
-        return F.struct(counts.alias("counts"), total.alias("total"), spans.alias("spans"))
+        return F.struct(counts.alias("counts"), sorts.alias("sorts"), total.alias("total"), spans.alias("spans"))
 
     empty = F.struct(
-        F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"), F.array().cast("array<struct<start:int,end:int>>").alias("spans")
+        F.array_repeat(F.lit(0), 128).alias("counts"),
+        F.lit(0).cast("long").alias("sorts"),
+        F.lit(0.0).alias("total"),
+        F.array().cast("array<struct<start:int,end:int>>").alias("spans"),
     )
     found = F.aggregate(F.sequence(F.lit(1), F.length(text)), empty, step, lambda state: state["spans"])
     return F.transform(

@@ -119,6 +119,20 @@ def test_secrets(spark):
     assert all(clean[k] == rows[k] for k in range(5, len(rows)))
 
 
+def test_secrets_joined_to_a_name_are_found_like_bare_ones(spark):
+    # The hexadecimal keys are drawn at random for the test.
+    random = np.random.default_rng(7)
+    keys = ["".join(random.choice(list("0123456789abcdef"), 24)) for _ in range(20)]
+    rows = [f"{name}{key}" for name in ("", "id=", "k/", "my-key_") for key in keys]
+    found = {r["doc_id"]: [(s["start"], s["end"]) for s in r["spans"]] for r in secrets.with_secrets(table(spark, [*rows, "order=20240102030405060718"])).collect()}
+    assert sum(bool(found[k]) for k in range(20)) >= 18
+    for k in range(20, 80):
+        shift = len(rows[k]) - 24
+        covered = {c - shift for start, end in found[k] for c in range(start, end)}
+        assert covered >= {c for start, end in found[k % 20] for c in range(start, end)}
+    assert found[80] == []
+
+
 def card(start):
     """A number of 16 digits that passes the check of payment cards."""
     twice = sum(int(c) if k % 2 else sum(divmod(2 * int(c), 10)) for k, c in enumerate(start))
