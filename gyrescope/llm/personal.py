@@ -17,6 +17,7 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
 # Tokens of 6 or more characters with a digit: what an unseen identifier may look like.
 CANDIDATE = r"(?<![A-Za-z0-9._@+-])(?=[A-Za-z._@+-]*+[0-9])[A-Za-z0-9._@+-]{6,}+"
+CONTEXT = 60
 
 
 def _digits(text: Column) -> Column:
@@ -47,12 +48,22 @@ def known_spans(text: Column) -> Column:
     )
 
 
-def _patterns(span: Column) -> Column:
+def _context(tokens: Column, span: Column, at: Column) -> Column:
+    """The last ``CONTEXT`` characters before candidate number ``at`` of a text, earlier candidates among them."""
+    # A candidate has 6 characters or more and something between it and the next, so few of them reach so far.
+    reach = CONTEXT // 7 + 1
+    earlier = F.slice(tokens, F.greatest(at - reach + 1, F.lit(1)), F.least(at, F.lit(reach)))
+    parts = F.transform(earlier, lambda s: F.concat(F.right(s["before"], F.lit(CONTEXT)), s["found"]))
+    near = F.when(F.length(span["before"]) >= CONTEXT, span["before"]).otherwise(F.concat(F.array_join(parts, ""), span["before"]))
+    return F.right(near, F.lit(CONTEXT))
+
+
+def _patterns(span: Column, context: Column) -> Column:
     """Lexical patterns of a candidate: the one and two words before it, each with the candidate's outline."""
     shape = F.regexp_replace(F.regexp_replace(span["found"], "[A-Za-z]+", "a"), "[0-9]+", "9")
-    words = F.filter(F.split(F.lower(F.right(span["before"], F.lit(60))), r"[\s\"'=:]+"), lambda w: w != "")
+    words = F.filter(F.split(F.lower(context), r"[\s\"'=:]+"), lambda w: w != "")
     last = lambda n: F.concat_ws(" ", F.slice(words, F.greatest(F.size(words) - n + 1, F.lit(1)), F.lit(n)), shape)
-    return F.when(F.size(words) > 1, F.array(last(1), last(2))).otherwise(F.array().cast("array<string>"))
+    return F.slice(F.array(last(1), last(2)), F.lit(1), F.least(F.size(words), F.lit(2)))
 
 
 def find_personal_data(
@@ -78,9 +89,9 @@ def find_personal_data(
     whole = F.coalesce(F.col(text), F.lit(""))
     found = docs.select(F.col(doc_id).alias("doc_id"), known_spans(whole).alias("spans"), match_spans(whole, CANDIDATE, "context").alias("tokens"))
 
-    def candidate(s: Column) -> Column:
+    def candidate(s: Column, at: Column) -> Column:
         seed = F.exists("spans", lambda b: (b["start"] < s["end"]) & (b["end"] > s["start"]))
-        return F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lower(s["found"]).alias("item"), _patterns(s).alias("patterns"), seed.alias("seed"))
+        return F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lower(s["found"]).alias("item"), _patterns(s, _context(F.col("tokens"), s, at)).alias("patterns"), seed.alias("seed"))
 
     rows = stored(
         found.select(F.monotonically_increasing_id().alias("row"), "doc_id", "spans", F.transform("tokens", candidate).alias("tokens")), "personal"

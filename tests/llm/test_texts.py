@@ -158,6 +158,14 @@ def test_personal_data(spark):
     assert found[14] == "" and all(found[k] == "" for k in range(15, len(rows)))
 
 
+def test_identifiers_in_records_are_found_by_one_word(spark):
+    # All numbers here are made up for the test.
+    rows = [*(f"account {card(f'4000000000{k:05d}')}" for k in range(20)), "account 12345678 account 23456789", "x1234567 99887766"]
+    found = spans_of(personal.find_personal_data(table(spark, rows)), personal.KINDS)
+    assert found[20] == "context:8:16,context:25:33"
+    assert found[21] == ""
+
+
 def test_mixing_reaches_equal_shares_and_repeats(spark):
     docs = spark.range(4000).select(
         F.col("id").alias("doc_id"), F.lit("some text").alias("text"), F.when(F.col("id") % 4 == 0, "b").when(F.col("id") % 40 == 1, None).otherwise("a").alias("source")
