@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gyrescope.llm.common import stored
+from gyrescope.llm.vectors import by_length
 
 BITS = 10
 
@@ -42,7 +43,7 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
 
 def _curve_positions(points: np.ndarray, scale: float, curves: int, dims: int) -> np.ndarray:
     """Key of each point on each curve: a random rotation, cut to ``dims`` axes and shifted, sets each curve."""
-    random = np.random.default_rng(29)
+    random, dims = np.random.default_rng(29), min(dims, points.shape[1])
     keys = []
     for _ in range(curves):
         axes = np.linalg.qr(random.normal(size=(points.shape[1], points.shape[1])))[0][:, :dims]
@@ -75,24 +76,26 @@ def nearest_neighbours(
     exact score, ties by smaller vec_id. A query never finds its own vec_id. With
     fewer than ``k`` others it finds all in reach; no vectors give no rows.
 
+    Vectors of different lengths are never compared: each length has curves of its own.
+
     ``window`` sets recall against work. Vectors with structure do with a small one;
     directions spread evenly in many dimensions need about half of each curve.
     """
-    longest = vectors.agg(F.max(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))).first()[0]
-    scale = float(np.sqrt(longest or 1.0))
+    square = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x)
+    longest = vectors.groupBy(F.size("embedding").alias("size")).agg(F.max(square).alias("square")).collect()
+    scales = {r["size"]: float(np.sqrt(r["square"])) for r in longest}
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            if not len(rows):
-                continue
-            points = np.stack(rows["embedding"].to_numpy())
+        for rows, points in (part for batch in batches for part in by_length(batch)):
+            size = points.shape[1]
+            scale = scales.get(size, 1.0)
             square = np.einsum("nd,nd->n", points, points)
             asks = rows["asks"].to_numpy()
             last = np.where(asks, 0.0, np.sqrt(np.maximum(scale**2 - square, 0)))
             stretch = np.where(asks, scale / np.sqrt(square), 1.0)
             keys = _curve_positions(np.c_[points * stretch[:, None], last], scale, curves, dims)
             for curve, key in enumerate(keys):
-                yield rows.assign(curve=curve, key=key)
+                yield rows.assign(curve=size * curves + curve, key=key)
 
     both = vectors.select("vec_id", "embedding", F.lit(False).alias("asks")).unionByName(
         queries.select("vec_id", "embedding", F.lit(True).alias("asks"))
@@ -128,6 +131,7 @@ def nearest_neighbours(
         if not len(asked) or not len(given):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         q, c = np.stack(asked["embedding"].to_numpy()), np.stack(given["embedding"].to_numpy())
+        scale = scales[c.shape[1]]
         ask, give = asked["vec_id"].to_numpy(), given["vec_id"].to_numpy()
         found = []
         for at in range(0, len(q), 256):

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gyrescope.llm.common import merge_labels, pairs_in_blocks, split_cells, stored
-from gyrescope.llm.vectors import usable_vectors
+from gyrescope.llm.vectors import by_length, usable_vectors
 from gyrescope.operators.graph import connected_components
 
 BLOCK_ROWS = 1_000
@@ -28,8 +28,8 @@ def near_vectors(
 ) -> DataFrame:
     """(vec_id, n_links, component_id, kept): near-duplicates among vectors of the same label.
 
-    ``rows`` has vec_id, label and embedding. Vectors link if their label is equal and
-    their cosine is at least ``least``. Each of ``tables`` hash tables puts a normalised
+    ``rows`` has vec_id, label and embedding. Vectors link if their labels and lengths are
+    equal and their cosine is at least ``least``. Each of ``tables`` hash tables puts a normalised
     vector in the cell of ``hashes`` random projections, shifted and cut to steps of
     ``width``; vectors at 0.93 share a cell of some table in 999.5 of 1,000 cases with
     the defaults, closer ones more often. Vectors that share a cell are compared
@@ -48,21 +48,19 @@ def near_vectors(
     )
 
     def cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        random = np.random.default_rng(seed)
-        lines = shift = mix = None
-        for batch in batches:
-            if not len(batch):
-                continue
-            x = np.stack(batch["embedding"].to_numpy())
+        drawn = {}
+        for batch, x in (part for batch in batches for part in by_length(batch)):
             x /= np.linalg.norm(x, axis=1, keepdims=True)
-            if lines is None:
-                lines = random.normal(size=(x.shape[1], tables * hashes))
-                shift = random.uniform(0, width, tables * hashes)
-                mix = random.integers(1, 1 << 62, hashes + 1) | 1
+            size = x.shape[1]
+            if size not in drawn:
+                random = np.random.default_rng(seed)
+                lines = random.normal(size=(size, tables * hashes))
+                drawn[size] = lines, random.uniform(0, width, tables * hashes), random.integers(1, 1 << 62, hashes + 1) | 1
+            lines, shift, mix = drawn[size]
             steps = np.floor((x @ lines + shift) / width).astype(np.int64).reshape(len(x), tables, hashes)
             label = batch["label"].map(hash).to_numpy()
             keys = (steps * mix[:hashes]).sum(axis=2) + (label * mix[hashes])[:, None] + np.arange(tables) * 1_000_003
-            base = batch[["point", "copies"]].assign(embedding=list(x), cells=list(keys))
+            base = batch[["point", "copies"]].assign(embedding=list(x), cells=list(keys), size=size)
             for table in range(tables):
                 yield base.assign(cell=keys[:, table], label=label)
 
@@ -87,12 +85,12 @@ def near_vectors(
         out = pd.DataFrame({"point": point, "other": point[group], "links": links})
         return out[out["links"] > 0]
 
-    schema = "point long, copies long, embedding array<double>, cells array<long>, cell long, label long"
+    schema = "point long, copies long, embedding array<double>, cells array<long>, size int, cell long, label long"
     hashed = split_cells(points.mapInPandas(cells, schema), "cell", F.col("point"), BLOCK_ROWS)
     buckets = max(1, -(-points.count() * tables // BUCKET_ROWS))
     found = stored(
         hashed.withColumn("bucket", F.pmod("block", F.lit(buckets)))
-        .groupBy("bucket")
+        .groupBy("bucket", "size")
         .applyInPandas(lambda batch: link(batch), "point long, other long, links long"),
         "links",
     )

@@ -60,6 +60,24 @@ def test_neighbours_reach_the_recall(spark):
     assert np.mean([len(set(got[20 * k]) & set(b)) / 20 for k, b in enumerate(best.tolist())]) >= 0.9
 
 
+def test_vectors_of_other_lengths_stay_among_themselves(spark):
+    rows, _, _ = vectors(spark, 60, odd=False)
+    others = spark.createDataFrame([(100, [9.0] * 17, 0, 1), (101, [9.0] * 17, 0, 1), (102, [1.0], 0, 1), (103, [2.0], 0, 1), (104, [1.0] * 3, 0, 1)], SCHEMA)
+    both = rows.unionByName(others)
+    links = lambda table: {r["vec_id"]: (r["n_links"], r["component_id"]) for r in stable.near_vectors(table).collect()}
+    alone, found = links(rows), links(both)
+    assert any(n for n, _ in alone.values()) and {k: found[k] for k in alone} == alone
+    assert [found[k] for k in range(100, 105)] == [(1, 100), (1, 100), (1, 102), (1, 102), (0, 104)]
+
+    def neighbours(table):
+        usable = usable_vectors(table)
+        return {(r["query_id"], r["rank"]): r["vec_id"] for r in hilbert.nearest_neighbours(usable, usable, k=5).collect()}
+
+    alone, found = neighbours(rows), neighbours(both)
+    assert len(alone) == 300 and {k: v for k, v in found.items() if k[0] < 100} == alone
+    assert {k: v for k, v in found.items() if k[0] >= 100} == {(100, 1): 101, (101, 1): 100, (102, 1): 103, (103, 1): 102}
+
+
 def test_few_vectors(spark):
     rows, _, _ = vectors(spark, 12)
     usable = usable_vectors(rows)
