@@ -114,15 +114,6 @@ def build_tokenizer(data: bytes) -> Tokenizer:
     return tokenizer
 
 
-def verify_parity(data: bytes, texts: list[str]) -> None:
-    """Raise an error unless the rebuilt tokenizer gives the SentencePiece library's ids for ``texts``."""
-    known = sentencepiece.SentencePieceProcessor(model_proto=data).encode(texts, num_threads=1)
-    built = build_tokenizer(data).encode_batch(texts, add_special_tokens=False)
-    for text, a, b in zip(texts, known, built):
-        if a != b.ids:
-            raise ValueError(f"the rebuilt tokenizer encodes {text[:80]!r} unlike SentencePiece")
-
-
 class _Coder:
     """Encodes texts in batches; each distinct word of a batch is encoded once."""
 
@@ -175,6 +166,22 @@ class _Coder:
         return ids, pc.equal(back, self._prefixed(texts, " ").cast(pa.binary()))
 
 
+def verify_parity(data: bytes, texts: list[str]) -> None:
+    """Raise an error unless documents with these texts get the SentencePiece library's ids."""
+    known = sentencepiece.SentencePieceProcessor(model_proto=data).encode(texts, num_threads=1)
+    built = _Coder(data).encode(pa.array(texts, pa.string()))[0].to_pylist()
+    for text, a, b in zip(texts, known, built):
+        if a != b:
+            raise ValueError(f"the rebuilt tokenizer encodes {text[:80]!r} unlike SentencePiece")
+
+
+def _samples(data: bytes) -> list[str]:
+    """The model's own pieces, alone and in running text with repeated spaces and characters it may not know."""
+    known = [piece.replace(SPACE, " ") for piece, _, kind in parse_model(data)["pieces"] if kind == NORMAL]
+    gaps = ["", " ", "  ", "\n", " \u2603\U00010348 "]
+    return known + [gaps[k // 50 % len(gaps)].join(known[k : k + 50]) + gaps[-1] for k in range(0, len(known), 50)]
+
+
 @lru_cache(maxsize=1)
 def _coder(data: bytes) -> _Coder:
     """One for all tasks of a Python worker, as each new tokenizer leaves memory behind."""
@@ -188,9 +195,9 @@ def encode_texts(docs: DataFrame, model: bytes, *, doc_id: str = "doc_id", text:
     the ids gives the text back; it can be false where the model normalises text, and
     where a text holds the white-space marker itself. A null or empty text gives no
     ids and a true ``round_trip``. Repeated rows give repeated results. Parity with the
-    SentencePiece library is checked on the model's own pieces before the job starts.
+    SentencePiece library is checked on the model's own pieces and on running text before the job starts.
     """
-    verify_parity(model, [piece.replace(SPACE, " ") for piece, _, kind in parse_model(model)["pieces"] if kind == NORMAL])
+    verify_parity(model, _samples(model))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(model)

@@ -285,6 +285,15 @@ def test_pieces_match_sentencepiece_and_decode(spark, kind):
     assert [r["text"] for r in back][:-1] == [t or "" for t in rows][:-1]
 
 
+def test_parity_check_covers_the_encoding_of_documents(monkeypatch):
+    model = model_file(pieces.BPE)
+    pieces.verify_parity(model, pieces._samples(model))
+    words = pieces._Coder._encode_words
+    monkeypatch.setattr(pieces._Coder, "_encode_words", lambda self, texts: words(self, [t.replace("x", "o") for t in texts]))
+    with pytest.raises(ValueError, match="unlike SentencePiece"):
+        pieces.verify_parity(model, ["the  tooth x"])
+
+
 def test_empty_tables(spark):
     none = table(spark, [])
     assert simhash.simhash_groups(none).count() == 0
