@@ -7,11 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gyrescope.llm import hilbert, mixing, perplexity, personal, pieces, repeats, secrets, severity, simhash, stable
+from gyrescope.llm import alignment, hilbert, lengths, mixing, perplexity, personal, pieces, repeats, secrets, severity, simhash, stable
 from gyrescope.llm.spans import count_kind, span_list
 from gyrescope.llm.vectors import usable_vectors
 
 TOKENIZER = "piece_bpe_32k.model"
+BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,9 +25,9 @@ def trusted_ids(spark: SparkSession, folder: str) -> DataFrame:
     return read(spark, folder, "labels").where("quality = 1").select("doc_id")
 
 
-def tokenizer_model() -> bytes:
-    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), "rb") as file:
+def tokenizer_model(name: str = TOKENIZER) -> bytes:
+    """A tokenizer file, by default the SentencePiece model, from the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
@@ -97,3 +99,14 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without 50-byte strings of earlier documents."""
     found = repeats.remove_repeats(read(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of word-level BPE tokens of each document, and whether they exceed a context of 2,048."""
+    return lengths.count_tokens(read(spark, folder, "documents"), tokenizer_model(WORD_TOKENIZER).decode())
+
+
+def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How byte-level and SentencePiece tokens of each document line up."""
+    byte_level = tokenizer_model(BYTE_LEVEL_TOKENIZER).decode()
+    return alignment.align_tokens(read(spark, folder, "documents"), byte_level, tokenizer_model())
