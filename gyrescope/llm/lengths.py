@@ -31,7 +31,7 @@ def frequent_words(docs: DataFrame, *, text: str = "text", most: int = 1 << 14,
         F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch")
     )
     # Grouped by a constant, since without a group the function fails on an empty table.
-    found = sketches.groupBy(F.lit(0)).agg(F.expr("approx_top_k_combine(sketch)").alias("sketch"))
+    found = sketches.groupBy(F.lit("all")).agg(F.expr("approx_top_k_combine(sketch)").alias("sketch"))
     rows = found.select(F.explode(F.expr(f"approx_top_k_estimate(sketch, {most})")).alias("found"))
     return [row[0] for row in rows.select("found.item").collect()]
 
