@@ -1,9 +1,9 @@
-"""The hotspot model job: labelled, clustered and classified readings plus a quality record.
+"""The hotspot model: labelled, clustered and classified readings plus a quality record.
 
-Two layers, fitted with Spark MLlib on every reading: KMeans on the ten
-standardised features, then a random forest on the ten unscaled features plus
-the cluster id as an ordinary number. The feature table is checkpointed once,
-because the scaler, KMeans, the forest and the evaluations all read it.
+Two layers, fitted with Spark MLlib: KMeans on the ten standardised features, then a random
+forest on the ten unscaled features plus the cluster id as an ordinary number. The features are
+derived once and stored as one narrow table; everything else is worked out from it. A fitted model
+is an MLlib ``PipelineModel`` that can be saved, loaded and applied to the features of other readings.
 """
 
 from __future__ import annotations
@@ -11,18 +11,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.feature import StandardScaler, StandardScalerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gyrescope.operators.cleaning import fill_nulls
 from gyrescope.operators.features import feature_grid, rolling_mean, seasonal_index
 from gyrescope.operators.threshold import exact_quantile, hotspot_flag
-from gyrescope.session import checkpoint_root
+from gyrescope.session import stored
 
 # Model features in their fixed order: column name and the name used in reports.
 FEATURES = [
@@ -40,37 +40,58 @@ FEATURES = [
 STACKED_NAMES = [name for _, name in FEATURES] + ["cluster"]
 
 
+KEPT = ["reading_id", "ingest_ts", "lat", "lon", "concentration"]
+
+
+def model_table(readings: DataFrame) -> DataFrame:
+    """One row per reading with the ten features, stored: numeric NULL and NaN are 0, copies stay.
+
+    The rolling mean of a reading covers all of ``readings``, so features of new
+    readings are derived together with the earlier ones.
+    """
+    own = [c for c, _ in FEATURES if c not in ("seasonal_index", "rolling_current")]
+    filled = fill_nulls(readings.select(*KEPT, "obs_ts", *own))
+    derived = rolling_mean(seasonal_index(feature_grid(filled)), "current_velocity")
+    rolling = F.coalesce("rolling_current", F.lit(0.0)).alias("rolling_current")
+    return stored(derived.select(*KEPT, *own, "seasonal_index", rolling), "model-features")
+
+
 @dataclass
 class HotspotModel:
-    """Fits both layers on ``readings`` (raw rows, duplicates included)."""
+    """Fits both layers on the rows of ``table``, see :func:`model_table`.
 
-    readings: DataFrame
+    ``threshold`` is the concentration above which a reading is a hotspot, by default the
+    ``quantile`` of the rows given. Without any rows nothing is fitted, and clusters and predictions are null.
+    """
+
+    table: DataFrame
+    threshold: float | None = None
     k: int = 5
     seed: int = 42
     num_trees: int = 30
     max_depth: int = 10
     quantile: float = 0.75
 
-    @cached_property
-    def threshold(self) -> float | None:
-        return exact_quantile(self.filled, "concentration", self.quantile)[0]
+    def __post_init__(self) -> None:
+        if self.threshold is None:
+            self.threshold = exact_quantile(self.table, "concentration", self.quantile)[0]
+        self.empty = self.table.isEmpty()
+
+    def labelled(self, table: DataFrame) -> DataFrame:
+        """``table`` with the label ``hotspot`` by this model's threshold."""
+        return table.withColumn("hotspot", hotspot_flag("concentration", self.threshold))
 
     @cached_property
-    def filled(self) -> DataFrame:
-        return fill_nulls(self.readings)
+    def assembler(self) -> VectorAssembler:
+        return VectorAssembler(inputCols=[c for c, _ in FEATURES], outputCol="features")
 
     @cached_property
     def features(self) -> DataFrame:
-        """Filled rows with the label, the derived features and the assembled ``features`` vector."""
-        checkpoint_root(self.readings.sparkSession)
-        derived = rolling_mean(seasonal_index(feature_grid(self.filled)), "current_velocity")
-        derived = derived.withColumn("rolling_current", F.coalesce("rolling_current", F.lit(0.0)))
-        labelled = derived.withColumn("hotspot", hotspot_flag("concentration", self.threshold))
-        assembler = VectorAssembler(inputCols=[c for c, _ in FEATURES], outputCol="features")
-        return assembler.transform(labelled).checkpoint()
+        """The labelled rows with the assembled ``features`` vector."""
+        return self.assembler.transform(self.labelled(self.table))
 
     @cached_property
-    def scaler(self):
+    def scaler(self) -> StandardScalerModel:
         return StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True).fit(self.features)
 
     @cached_property
@@ -78,23 +99,23 @@ class HotspotModel:
         return self.scaler.transform(self.features)
 
     @cached_property
-    def kmeans(self):
-        return KMeans(
-            k=self.k, seed=self.seed, maxIter=40, featuresCol="scaled", predictionCol="cluster"
-        ).fit(self.scaled)
+    def kmeans(self) -> KMeansModel:
+        return fit_clusters(self.scaled, self.k, self.seed)
 
     @cached_property
     def clustered(self) -> DataFrame:
-        out = self.kmeans.transform(self.scaled)
-        return out.withColumn("cluster", F.col("cluster").cast("int")).checkpoint()
+        return self.kmeans.transform(self.scaled)
+
+    @cached_property
+    def stacker(self) -> VectorAssembler:
+        return VectorAssembler(inputCols=["features", "cluster"], outputCol="rf_features")
 
     @cached_property
     def stacked(self) -> DataFrame:
-        assembler = VectorAssembler(inputCols=["features", "cluster"], outputCol="rf_features")
-        return assembler.transform(self.clustered)
+        return self.stacker.transform(self.clustered)
 
     @cached_property
-    def forest(self):
+    def forest(self) -> RandomForestClassificationModel:
         rf = RandomForestClassifier(
             featuresCol="rf_features",
             labelCol="hotspot",
@@ -105,61 +126,69 @@ class HotspotModel:
         )
         return rf.fit(self.stacked)
 
+    @cached_property
+    def fitted(self) -> PipelineModel:
+        """Every fitted step in one model, from the columns of :func:`model_table` to ``cluster`` and ``prediction``."""
+        return PipelineModel([self.assembler, self.scaler, self.kmeans, self.stacker, self.forest])
+
+    def score(self, table: DataFrame) -> DataFrame:
+        """``table`` labelled by this model's threshold, with ``cluster`` and ``prediction``."""
+        return score_with(None if self.empty else self.fitted, self.labelled(table))
+
     @cached_property
     def predicted(self) -> DataFrame:
-        return self.forest.transform(self.stacked).drop("rawPrediction", "probability").checkpoint()
+        """The training rows, scored."""
+        return self.score(self.table)
 
     # -- reports ---------------------------------------------------------------
 
     def silhouette(self) -> DataFrame:
         return silhouette(self.clustered, features="scaled", cluster="cluster")
 
-    def accuracy(self) -> float:
-        row = self.predicted.agg(
-            F.avg((F.col("prediction") == F.col("hotspot").cast("double")).cast("double")).alias("a")
-        ).first()
-        return float(row["a"]) if row["a"] is not None else 0.0
+    def accuracy(self, scored: DataFrame | None = None) -> float | None:
+        """Share of rows predicted right, of the training rows unless others are given; None without rows."""
+        return accuracy(self.predicted if scored is None else scored)
 
     def importances(self) -> DataFrame:
         values = self.forest.featureImportances.toArray().tolist()
-        spark = self.readings.sparkSession
+        spark = self.table.sparkSession
         rows = [(name, float(v), i) for i, (name, v) in enumerate(zip(STACKED_NAMES, values))]
         df = spark.createDataFrame(rows, "feature string, importance double, position int")
-        from pyspark.sql import Window
-
         w = Window.orderBy(F.col("importance").desc(), F.col("position"))
         return df.select("feature", "importance", F.row_number().over(w).alias("rank"))
 
-    def metrics(self) -> DataFrame:
-        """One row: silhouette, training accuracy, exact threshold and the importance map."""
-        spark = self.readings.sparkSession
-        sil = self.silhouette().first()["silhouette"]
-        values = self.forest.featureImportances.toArray().tolist()
-        schema = T.StructType(
-            [
-                T.StructField("silhouette_score", T.DoubleType()),
-                T.StructField("rf_accuracy", T.DoubleType()),
-                T.StructField("hotspot_threshold", T.DoubleType()),
-                T.StructField("feature_importances", T.MapType(T.StringType(), T.DoubleType())),
-            ]
-        )
-        row = (sil, self.accuracy(), self.threshold, dict(zip(STACKED_NAMES, map(float, values))))
-        return spark.createDataFrame([row], schema)
+    def metrics(self, scored: DataFrame | None = None) -> DataFrame:
+        """One row: silhouette, accuracy on ``scored`` (the training rows), threshold and the importance map.
+
+        Without training rows every value is null.
+        """
+        row = (None, None, None, None)
+        if not self.empty:
+            values = self.forest.featureImportances.toArray().tolist()
+            row = (self.silhouette().first()["silhouette"], self.accuracy(scored), self.threshold, dict(zip(STACKED_NAMES, values)))
+        schema = "silhouette_score double, rf_accuracy double, hotspot_threshold double, feature_importances map<string,double>"
+        return self.table.sparkSession.createDataFrame([row], schema)
 
     def scored_rows(self) -> DataFrame:
-        return self.predicted.select(
-            "reading_id",
-            "lat",
-            "lon",
-            "sst",
-            "salinity",
-            "wind_speed",
-            "current_velocity",
-            "concentration",
-            "cluster",
-            "prediction",
-            F.col("hotspot").cast("int"),
-        )
+        measures = ["sst", "salinity", "wind_speed", "current_velocity"]
+        return self.predicted.select("reading_id", "lat", "lon", *measures, "concentration", "cluster", "prediction", "hotspot")
+
+
+def fit_clusters(scaled: DataFrame, k: int, seed: int, out: str = "cluster") -> KMeansModel:
+    """KMeans with squared Euclidean distance on the ``scaled`` vectors."""
+    return KMeans(k=k, seed=seed, maxIter=40, featuresCol="scaled", predictionCol=out).fit(scaled)
+
+
+def score_with(model: PipelineModel | None, table: DataFrame) -> DataFrame:
+    """``table`` with the model's ``cluster`` and ``prediction``, both null without a model."""
+    if model is None:
+        return table.withColumns({"cluster": F.lit(None).cast("int"), "prediction": F.lit(None).cast("double")})
+    return model.transform(table).select(*table.columns, "cluster", "prediction")
+
+
+def accuracy(scored: DataFrame) -> float | None:
+    """Share of rows whose ``prediction`` is their ``hotspot`` label; None without rows."""
+    return scored.agg(F.avg((F.col("prediction") == F.col("hotspot")).cast("double"))).first()[0]
 
 
 def silhouette(df: DataFrame, *, features: str = "scaled", cluster: str = "cluster") -> DataFrame:

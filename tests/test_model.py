@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import numpy as np
 import pytest
 
-from gyrescope.plans.model import FEATURES, STACKED_NAMES, HotspotModel
+from gyrescope.plans.model import FEATURES, STACKED_NAMES, HotspotModel, model_table
 from gyrescope.queries import model as queries
-from gyrescope.sources.tables import readings
+from gyrescope.sources.tables import READINGS, readings
 
 
 @pytest.fixture(scope="module")
 def fitted(spark, data_dir):
-    return HotspotModel(readings(spark, f"{data_dir}/sf0.001"))
+    return HotspotModel(model_table(readings(spark, f"{data_dir}/sf0.001")))
 
 
 @pytest.fixture(scope="module")
@@ -110,3 +112,17 @@ def test_metrics_record_round_trips_as_json(spark, data_dir):
     assert 0.0 <= m["rf_accuracy"] <= 1.0
     assert len(m["feature_importances"]) == 11
     assert sum(m["feature_importances"].values()) == pytest.approx(1.0, abs=1e-9)
+
+
+def test_model_job_on_an_empty_table(spark, data_dir, tmp_path):
+    none = readings(spark, f"{data_dir}/sf0.001").where("false")
+    assert queries.run_model_job(none, str(tmp_path)).count() == 0
+    record = spark.read.json(f"{tmp_path}/metrics").collect()
+    assert len(record) == 1 and not any(record[0].asDict().values())
+
+
+def test_feature_order(spark):
+    """Each feature has a value of its own, so a changed order shows."""
+    row = (1, 1, datetime(2023, 7, 5), 10.0, 20.0, 1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0, 8.0, 9.0, datetime(2023, 7, 6))
+    model = HotspotModel(model_table(spark.createDataFrame([row], READINGS)))
+    assert model.features.first()["features"].toArray().tolist() == [1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0, 8.0, 7.0, 4.0]
