@@ -4,6 +4,7 @@ from gyrescope.functions.columns import (
     fill_zero,
     grid_index,
     grid_centre,
+    json_number,
     node_name,
     round_half_away,
     utc_date,
@@ -14,6 +15,7 @@ __all__ = [
     "fill_zero",
     "grid_index",
     "grid_centre",
+    "json_number",
     "node_name",
     "round_half_away",
     "utc_date",

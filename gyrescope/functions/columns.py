@@ -57,3 +57,9 @@ def utc_date(ts: str | Column) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     days = F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_DAY)).cast("int")
     return F.date_from_unix_date(days)
+
+
+def json_number(document: str | Column, member: str) -> Column:
+    """A top-level member of a JSON object as a double; NULL if it is missing or not a JSON number."""
+    value = F.try_variant_get(F.try_parse_json(_col(document)), f"$.{member}", "variant")
+    return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.try_variant_get(value, "$", "double"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gyrescope.functions import json_number
 from gyrescope.sources.tables import model_runs, scored_points
 
 G = "run_id"
@@ -24,12 +25,6 @@ def _lookup(mapping: dict, key: Column, default: str) -> Column:
     return F.coalesce(F.try_element_at(m, key), F.lit(default))
 
 
-def metric_number(metrics_json: Column, key: str) -> Column:
-    """A numeric top-level member of a metrics JSON object; NULL when missing or not a JSON number."""
-    pattern = r'"' + key + r'"\s*:\s*(-?[0-9][0-9.eE+\-]*)'
-    return F.nullif(F.regexp_extract(metrics_json, pattern, 1), F.lit("")).try_cast("double")
-
-
 # ---------------------------------------------------------------- points
 
 
@@ -128,7 +123,7 @@ def sample_points(spark: SparkSession, folder: str, fraction: float = 0.1, cap:
 
 def run_metrics(runs: DataFrame) -> DataFrame:
     """(run_id, silhouette_score, rf_accuracy, hotspot_threshold) parsed from metrics_json, NULL when absent."""
-    return runs.select(G, *[metric_number(F.col("metrics_json"), k).alias(k) for k in METRIC_KEYS])
+    return runs.select(G, *[json_number("metrics_json", k).alias(k) for k in METRIC_KEYS])
 
 
 def model_kpis_of(runs: DataFrame, points: DataFrame) -> DataFrame:
@@ -163,6 +158,34 @@ def importance_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return importance_ranking_of(model_runs(spark, folder))
 
 
+def run_changes(runs: DataFrame) -> DataFrame:
+    """What changed from each succeeded run to the next, in order of start: this run's value minus the previous one's.
+
+    A change is NULL where either run lacks the number. ``rank_changes`` maps each
+    feature that both runs list to the change of its importance rank; negative means it gained importance.
+    """
+    done = runs.where("status = 'succeeded'").select(G, "started_at", "metrics_json")
+    ranks = importance_ranking_of(done).groupBy(G).agg(F.map_from_entries(F.collect_list(F.struct("feature", "rank"))).alias("ranks"))
+    values = done.join(ranks, G, "left").select(G, "started_at", "ranks", *[json_number("metrics_json", k).alias(k) for k in METRIC_KEYS])
+    turn = Window.orderBy("started_at", G)
+    pairs = values.select("*", F.lag(F.struct(G, "ranks", *METRIC_KEYS)).over(turn).alias("old")).where("old IS NOT NULL")
+    both = F.map_filter("ranks", lambda name, _: F.map_contains_key("old.ranks", name))
+    change = F.transform_values(both, lambda name, rank: rank - F.element_at("old.ranks", name))
+    return pairs.select(
+        G,
+        F.col("old.run_id").alias("previous_run_id"),
+        (F.col("hotspot_threshold") - F.col("old.hotspot_threshold")).alias("threshold_change"),
+        (F.col("rf_accuracy") - F.col("old.rf_accuracy")).alias("accuracy_change"),
+        (F.col("silhouette_score") - F.col("old.silhouette_score")).alias("silhouette_change"),
+        F.coalesce(change, F.create_map().cast("map<string,int>")).alias("rank_changes"),
+    )
+
+
+def run_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes in threshold, accuracy, silhouette and feature ranks between consecutive succeeded runs."""
+    return run_changes(model_runs(spark, folder))
+
+
 def dashboard_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     """Recompute every run's KPI row and store the dashboard's report tables."""
     from gyrescope.plans.dashboard import refresh_dashboard

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gyrescope.operators.cells import cell_vertices as _cell_vertices
 from gyrescope.operators.cells import snap_to_grid as _snap
+from gyrescope.operators.coverage import greedy_cover
 from gyrescope.operators.proximity import nearest_neighbors, radius_pairs
 from gyrescope.plans.network import RiskNetwork
 from gyrescope.session import scratch_path
@@ -385,3 +386,11 @@ def network_insights(spark: SparkSession, folder: str) -> DataFrame:
     )
     s = net.summary.select(G, "avg_path_length", "graph_density", "bridge_count", "graph_communities")
     return risk.join(bridge, on=G).join(s, on=G)
+
+
+def cleanup_site_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run, the cells where cleanup vessels cover its hotspot points fastest, in order of choice."""
+    net = _net(spark, folder)
+    hotspots = F.round(F.col("hotspot_ratio") * F.col("point_count")).cast("long").alias("hotspots")
+    sites = greedy_cover(net.vertices.select(G, "vkey", hotspots), net.edges, group=G)
+    return _named(net, sites, "site_rank", "newly_covered", "covered_share").select(G, "site_rank", "node_id", "newly_covered", "covered_share")

@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gyrescope.functions import grid_centre, grid_index
+from gyrescope.functions import fill_zero, grid_centre, grid_index
 from gyrescope.operators.cleaning import fill_nulls as _fill
 from gyrescope.operators.cleaning import latest_per_key
 from gyrescope.operators.features import feature_grid as _feature_grid
-from gyrescope.operators.features import rolling_mean
+from gyrescope.operators.features import rolling_mean, time_weighted_mean
 from gyrescope.operators.features import seasonal_index as _seasonal
 from gyrescope.operators.threshold import approx_quantile, exact_quantile, hotspot_flag
 from gyrescope.sources.tables import readings, sensors
@@ -286,6 +286,13 @@ HOTSPOT_SHARE_BY_PLATFORM_SQL = f"""
     GROUP BY 1"""
 
 
+def time_weighted_current_mean(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean current velocity of each reading's 1-degree cell over the 30 days before it, weighted by time."""
+    current = dedupe_readings(spark, folder).select("reading_id", "obs_ts", *[fill_zero(c).alias(c) for c in ("lat", "lon", "current_velocity")])
+    weighted = time_weighted_mean(_feature_grid(current), "current_velocity")
+    return weighted.select("reading_id", "grid_lat", "grid_lon", "obs_ts", "weighted_current")
+
+
 def readings_network(spark: SparkSession, folder: str):
     """The risk network of all readings at once, as one graph."""
     from gyrescope.plans.network import RiskNetwork

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gyrescope.functions import fill_zero, grid_centre, grid_index, utc_date
+from gyrescope.functions import fill_zero, grid_centre, grid_index, json_number, utc_date
 from gyrescope.session import checkpoint_root
 from gyrescope.sources.tables import READINGS
 
@@ -395,7 +395,7 @@ def labels_stream(stream: DataFrame, run_id: int, threshold: float, out_dir: str
 
 def latest_threshold(runs: DataFrame) -> tuple[int, float] | None:
     """(run_id, threshold) of the latest succeeded run with a numeric hotspot_threshold, or None."""
-    thr = F.get_json_object("metrics_json", "$.hotspot_threshold").try_cast("double")
+    thr = json_number("metrics_json", "hotspot_threshold")
     row = (
         runs.where((F.col("status") == "succeeded") & thr.isNotNull() & ~F.isnan(thr))
         .select("run_id", "finished_at", thr.alias("t"))
