@@ -31,7 +31,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def balance_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents until all sources weigh the same, in random order."""
-    return mixing.mix_sources(docs).select(docs.columns)
+    return mixing.mix_sources(docs, copy="_mixed_copy").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+PART_RATE = 1000
+
 
 def poisson_count(uniform: Column, mean: Column) -> Column:
     """The smallest k whose Poisson distribution function reaches ``uniform``, for numbers in [0, 1).
@@ -45,10 +47,10 @@ def source_rates(docs: DataFrame, weights: dict[str, float] | None = None) -> Da
     sizes = sizes.withColumn("weight", weight)
     total = sizes.agg(F.sum("size").alias("all_size"), F.sum("weight").alias("all_weight"))
     rate = F.when(F.col("all_weight") > 0, F.col("weight") / F.col("all_weight") * F.col("all_size") / F.col("size")).otherwise(0.0)
-    return sizes.crossJoin(F.broadcast(total)).select("source", rate.alias("rate"))
+    return sizes.crossJoin(total).select("source", rate.alias("rate"))
 
 
-def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, *, seed: int = 0) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, *, seed: int = 0, copy: str = "copy") -> DataFrame:
     """``docs`` with column ``copy``: each document as often as its Poisson draw says, in global random order.
 
     The draw inverts a Poisson distribution whose mean is the source's rate at a
@@ -57,16 +59,29 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, *, see
     times is left out. Null and empty texts follow their source's rate; a source
     without any characters cannot reach a share and is left out. Rows are dealt to
     partitions and sorted by hash, so a reader in file order sees sources mixed.
+
+    A tiny source may need a document a million times. Its rate is then split into parts of at
+    most ``PART_RATE``, each with a draw of its own (a sum of Poisson draws is one of the summed mean), and
+    the parts are dealt to many tasks before they are copied. ``copy`` numbers a document's copies;
+    numbers of later parts leave gaps. A column that already has its name is replaced, so name another to keep it.
     """
     rates = source_rates(docs, weights).select(F.col("source").alias("_source"), F.col("rate").alias("_rate"))
+    parts = F.greatest(F.ceil(F.col("_rate") / PART_RATE), F.lit(1).cast("long"))
+    rated = docs.join(rates, F.col("source").eqNullSafe(F.col("_source"))).withColumn("_parts", parts)
+    # Two steps keep the arrays short, however high the rate is.
+    split = rated.where("_parts > 1").withColumn("_many", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1, F.lit(PART_RATE).cast("long"))))
+    last = F.least(F.col("_many") + PART_RATE, F.col("_parts")) - 1
+    split = split.withColumn("_part", F.explode(F.sequence("_many", last))).drop("_many").repartition(F.xxhash64("doc_id", "_part"))
+    single = rated.where("_parts = 1").withColumn("_part", F.lit(0).cast("long"))
+
     key = [F.lit(seed), F.col("doc_id"), F.col("text")]
-    drawn = docs.join(F.broadcast(rates), F.col("source").eqNullSafe(F.col("_source"))).withColumn(
-        "_copies", poisson_count(hash_uniform(*key), F.col("_rate"))
-    )
-    copies = drawn.where("_copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    uniform = F.when(F.col("_part") == 0, hash_uniform(*key)).otherwise(hash_uniform(*key, F.col("_part")))
+    drawn = single.unionByName(split).withColumn("_copies", poisson_count(uniform, F.col("_rate") / F.col("_parts")))
+    copies = drawn.where("_copies > 0").select("*", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_number"))
+    copies = copies.withColumn("_copy", F.col("_part") * (2 * PART_RATE) + F.col("_number"))
     return (
-        copies.withColumn("_place", F.xxhash64(F.lit(seed + 1), "doc_id", "copy", F.length("text")))
+        copies.withColumn("_place", F.xxhash64(F.lit(seed + 1), "doc_id", "_copy", F.length("text")))
         .repartition("_place")
         .sortWithinPartitions("_place")
-        .select(*docs.columns, "copy")
+        .select(*[c for c in docs.columns if c != copy], F.col("_copy").alias(copy))
     )

@@ -7,7 +7,7 @@ from math import log2
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gyrescope.llm.spans import NO_SPANS, match_spans
+from gyrescope.llm.spans import NO_SPANS, bound, match_spans
 
 KINDS = ["assign", "access", "hex", "random"]
 KEYWORDS = ["password", "passwd", "secret", "token", "api"]
@@ -21,14 +21,15 @@ WINDOW = 20
 CLASSES = {r"^[0-9a-fA-F]+$": 3.1, r"^[A-Z0-9]+$": 3.5, r"^[A-Za-z0-9+/_=-]+$": 3.7}
 # What a character adds to its window's sum: one count each for digits, a-f, A-F, G-Z and all others.
 DIGIT, LOWER_HEX, UPPER_HEX, UPPER, OTHER = (1 << 8 * k for k in range(5))
-# Strings that look random but are not secret: no digits, nothing but digits, UUIDs, paths and slugs of words, placeholders.
+# Strings that look random but are not secret: no digits, nothing but digits, UUIDs, paths and slugs of words.
 ALLOWED = [
     r"^[^0-9]+$",
     r"^[0-9_=+/-]+$",
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"^([a-z]+|[0-9]+)([-_/]([a-z]+|[0-9]+))+/?$",
-    r"(?i)example|placeholder|xxxx",
 ]
+# Words of placeholders. What stands before one, or is too short after it, is not secret.
+PLACEHOLDER = r"(?is)^.*(?:example|placeholder|xxxx)"
 
 
 def _sort(char: str) -> int:
@@ -58,7 +59,12 @@ def _entropy_spans(span: Column) -> Column:
     """
     text = span["found"]
     limit = F.coalesce(*[F.when(text.rlike(shape), F.lit(bits)) for shape, bits in CLASSES.items()], F.lit(99.0))
-    codes = F.transform(F.split(text, ""), lambda c: F.ascii(c))
+    known = F.struct(F.transform(F.split(text, ""), lambda c: F.ascii(c)).alias("codes"), limit.alias("limit"))
+    return bound(known, lambda known: _random_parts(span, known["codes"], known["limit"]))
+
+
+def _random_parts(span: Column, codes: Column, limit: Column) -> Column:
+    """The spans of :func:`_entropy_spans`, given the candidate's character codes and its class's limit."""
     sort = F.array(F.lit(0).cast("long"), *[F.lit(_sort(chr(code))).cast("long") for code in range(1, 128)])
     weight = F.array(*[F.lit(0.0 if n < 2 else n * log2(n)) for n in range(WINDOW + 2)])
 
@@ -89,9 +95,14 @@ def _entropy_spans(span: Column) -> Column:
         F.lit(0.0).alias("total"),
         F.array().cast("array<struct<start:int,end:int>>").alias("spans"),
     )
-    found = F.aggregate(F.sequence(F.lit(1), F.length(text)), empty, step, lambda state: state["spans"])
+    found = F.aggregate(F.sequence(F.lit(1), F.size(codes)), empty, step, lambda state: state["spans"])
+
+    def after_placeholder(s: Column) -> Column:
+        own = F.substring(span["found"], s["start"] - span["start"] + 1, s["end"] - s["start"])
+        return F.struct((s["start"] + F.length(F.regexp_extract(own, PLACEHOLDER, 0))).alias("start"), s["end"].alias("end"))
+
     return F.transform(
-        found,
+        F.filter(F.transform(found, after_placeholder), lambda s: s["end"] - s["start"] >= WINDOW),
         lambda s: F.struct(s["start"], F.lit("random").alias("kind"), s["end"], F.lit("").alias("found"), F.lit("").alias("before")),
     )
 
@@ -102,7 +113,7 @@ def with_secrets(docs: DataFrame, *, text: str = "text", spans: str = "spans") -
     ``assign`` is a credential assigned to a telling name, with a value of 8 or more
     characters; ``access`` an access key id; ``hex`` a run of 32 or more hexadecimal
     digits; ``random`` a part of a longer string that carries many bits a character
-    and is on no allow-list. Kinds may overlap each other. A null or empty text has
+    and is on no allow-list. A placeholder's word (``example``) clears what stands before it, not a key behind it. Kinds may overlap each other. A null or empty text has
     no spans. A column that is already called ``spans`` is replaced.
     """
     whole = F.coalesce(F.col(text), F.lit(""))

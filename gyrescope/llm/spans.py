@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,11 @@ NO_SPANS = "array<struct<start:int,kind:string,end:int,found:string,before:strin
 STEP = 200
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once a row, however often ``use`` refers to it, also within folds."""
+    return F.transform(F.array(value), use)[0]
+
+
 def match_spans(text: Column, pattern: str, kind: str) -> Column:
     """Leftmost non-overlapping matches as structs (start, kind, end, found, before).
 
@@ -18,19 +25,23 @@ def match_spans(text: Column, pattern: str, kind: str) -> Column:
     is not copied once per match.
     """
     gaps, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.arrays_zip(found.alias("found"), gaps.alias("before"))
+    # The text after the last match is a gap without a match.
+    pairs = F.filter(F.arrays_zip(found.alias("found"), gaps.alias("before")), lambda pair: pair["found"].isNotNull())
 
     def after(spans: Column, pair: Column) -> Column:
         start = F.element_at(spans, -1)["end"] + F.length(pair["before"])
         return F.concat(spans, F.array(_span(start, kind, start + F.length(pair["found"]), pair["found"], pair["before"])))
 
-    def group(done: Column, at: Column) -> Column:
-        part = F.slice(F.slice(pairs, F.lit(1), F.size(found)), at, F.lit(STEP))
-        return F.concat(done, F.slice(F.aggregate(part, F.slice(done, -1, 1), after), 2, STEP))
+    def positions(pairs: Column) -> Column:
+        def group(done: Column, at: Column) -> Column:
+            part = F.slice(pairs, at, F.lit(STEP))
+            return F.concat(done, F.slice(F.aggregate(part, F.slice(done, -1, 1), after), 2, STEP))
+
+        first = F.array(_span(F.lit(0), kind, F.lit(0), F.lit(""), F.lit("")))
+        spans = F.aggregate(F.sequence(F.lit(1), F.size(pairs), F.lit(STEP)), first, group)
+        return F.slice(spans, F.lit(2), F.size(pairs))
 
-    first = F.array(_span(F.lit(0), kind, F.lit(0), F.lit(""), F.lit("")))
-    spans = F.aggregate(F.sequence(F.lit(1), F.size(found), F.lit(STEP)), first, group)
-    return F.when(text.rlike(pattern), F.slice(spans, F.lit(2), F.size(found))).otherwise(F.array().cast(NO_SPANS))
+    return F.when(text.rlike(pattern), bound(pairs, positions)).otherwise(F.array().cast(NO_SPANS))
 
 
 def _span(start: Column, kind: str, end: Column, found: Column, before: Column) -> Column:

@@ -40,7 +40,7 @@ def near_vectors(
     a label, link with nothing: they get 0 links and stay their own component. ``kept``
     marks the smallest vec_id of each component.
     """
-    own = rows.select(F.col("vec_id").cast("long").alias("vec_id"), "label", "embedding")
+    own = rows.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("string").alias("label"), "embedding")
     sound = usable_vectors(own.where("label IS NOT NULL"))
     members = sound.withColumn("content", F.xxhash64("label", "embedding"))
     points = stored(
@@ -58,8 +58,9 @@ def near_vectors(
                 drawn[size] = lines, random.uniform(0, width, tables * hashes), random.integers(1, 1 << 62, hashes + 1) | 1
             lines, shift, mix = drawn[size]
             steps = np.floor((x @ lines + shift) / width).astype(np.int64).reshape(len(x), tables, hashes)
-            label = batch["label"].map(hash).to_numpy()
-            keys = (steps * mix[:hashes]).sum(axis=2) + (label * mix[hashes])[:, None] + np.arange(tables) * 1_000_003
+            label = batch["label"].to_numpy()
+            hashed = pd.util.hash_array(label, categorize=False).view(np.int64)
+            keys = (steps * mix[:hashes]).sum(axis=2) + (hashed * mix[hashes])[:, None] + np.arange(tables) * 1_000_003
             base = batch[["point", "copies"]].assign(embedding=list(x), cells=list(keys), size=size)
             for table in range(tables):
                 yield base.assign(cell=keys[:, table], label=label)
@@ -85,7 +86,7 @@ def near_vectors(
         out = pd.DataFrame({"point": point, "other": point[group], "links": links})
         return out[out["links"] > 0]
 
-    schema = "point long, copies long, embedding array<double>, cells array<long>, size int, cell long, label long"
+    schema = "point long, copies long, embedding array<double>, cells array<long>, size int, cell long, label string"
     hashed = split_cells(points.mapInPandas(cells, schema), "cell", F.col("point"), BLOCK_ROWS)
     buckets = max(1, -(-points.count() * tables // BUCKET_ROWS))
     found = stored(
