@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gyrescope.functions import fill_zero, grid_centre, grid_index
 from gyrescope.operators.cleaning import fill_nulls as _fill
 from gyrescope.operators.cleaning import latest_per_key
+from gyrescope.operators.delivery import delivery_health
 from gyrescope.operators.features import feature_grid as _feature_grid
 from gyrescope.operators.features import rolling_mean, time_weighted_mean
 from gyrescope.operators.features import seasonal_index as _seasonal
@@ -286,6 +287,11 @@ HOTSPOT_SHARE_BY_PLATFORM_SQL = f"""
     GROUP BY 1"""
 
 
+def sensor_delivery_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor: how much it delivers, and how much of that is late, missing or corrected."""
+    return delivery_health(readings(spark, folder), sensors(spark, folder))
+
+
 def time_weighted_current_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Mean current velocity of each reading's 1-degree cell over the 30 days before it, weighted by time."""
     current = dedupe_readings(spark, folder).select("reading_id", "obs_ts", *[fill_zero(c).alias(c) for c in ("lat", "lon", "current_velocity")])
