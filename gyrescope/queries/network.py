@@ -388,6 +388,22 @@ def network_insights(spark: SparkSession, folder: str) -> DataFrame:
     return risk.join(bridge, on=G).join(s, on=G)
 
 
+def community_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and community: its cells, its points' mean concentration and hotspot share, and its riskiest cell."""
+    net = _net(spark, folder, communities="louvain")
+    cells = net.raw_nodes.select(G, "vkey", "node_id", "community", "point_count", "avg_concentration", "hotspot_ratio")
+    ranked = cells.join(net.nodes.select(G, "vkey", "risk_rank"), [G, "vkey"])
+    points = F.sum("point_count")
+    return ranked.groupBy(G, F.col("community").cast("long").alias("community")).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("vkey", "node_id"))), lambda cell: cell["node_id"]).alias("members"),
+        F.count(F.lit(1)).alias("cells"),
+        points.alias("points"),
+        (F.sum(F.col("avg_concentration") * F.col("point_count")) / points).alias("avg_concentration"),
+        (F.sum(F.col("hotspot_ratio") * F.col("point_count")) / points).alias("hotspot_share"),
+        F.min_by("node_id", "risk_rank").alias("riskiest_cell"),
+    )
+
+
 def cleanup_site_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Per run, the cells where cleanup vessels cover its hotspot points fastest, in order of choice."""
     net = _net(spark, folder)

@@ -134,6 +134,21 @@ def test_node_tables(spark, runs, net):
     assert list(community.values()).count(community[1, "60.0_60.0"]) == 1  # an isolated cell is alone
 
 
+def test_community_profile(spark, runs):
+    found = network.community_profile(spark, "").collect()
+    members = {run: sorted(cell for r in found if r["run_id"] == run for cell in r["members"]) for run in runs}
+    assert members == {run: sorted(v["node_id"] for v in nodes) for run, (nodes, _) in runs.items()}
+    cell_points = {}
+    for _, run, lat, lon, *_, value, _, _, hot in points():
+        cell_points.setdefault((run, f"{round(lat / 5) * 5.0:.1f}_{round(lon / 5) * 5.0:.1f}"), []).append((value, hot))
+    for row in found:
+        own = [v for v in runs[row["run_id"]][0] if v["node_id"] in row["members"]]
+        values, hot = zip(*(p for v in own for p in cell_points[row["run_id"], v["node_id"]]))
+        assert row["members"] == [v["node_id"] for v in sorted(own, key=lambda v: (v["lat"], v["lon"]))]
+        assert (row["cells"], row["points"], row["riskiest_cell"]) == (len(own), len(values), own[0]["node_id"])
+        assert (row["avg_concentration"], row["hotspot_share"]) == (pytest.approx(np.mean(values)), pytest.approx(np.mean(hot)))
+
+
 def test_edges(spark, runs):
     edges = [edge for _, own in runs.values() for edge in own]
     assert len(edges) > 10
