@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,23 +32,11 @@ def fill_nulls(df: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:
     return df.select(*cols)
 
 
-def latest_per_key(
-    df: DataFrame, key: str, order: str, *, copies: str | None = None, latest: bool = True
-) -> DataFrame:
-    """One row per ``key``: the row with the greatest (or least) ``order``.
+def latest_per_key(df: DataFrame, key: str, order: str, *, copies: str) -> DataFrame:
+    """One row per ``key``: the row with the greatest ``order``, and in ``copies`` the number of rows with that key.
 
-    Rows equal in key and order must be identical copies. Uses ``max_by`` /
-    ``min_by`` so the choice is combined map-side before the shuffle, which
-    keeps a hot key from landing whole in one task.
+    Rows equal in key and order must be identical copies. One shuffle and one sort serve both. It suits keys with few rows each.
     """
-    cols = [c for c in df.columns]
-    packed = F.struct(*[F.col(c) for c in cols])
-    pick = F.max_by(packed, F.col(order)) if latest else F.min_by(packed, F.col(order))
-    aggs = [pick.alias("_row")]
-    if copies:
-        aggs.append(F.count(F.lit(1)).alias(copies))
-    out = df.groupBy(key).agg(*aggs)
-    select = [F.col(f"_row.{c}").alias(c) for c in cols]
-    if copies:
-        select.append(F.col(copies))
-    return out.select(*select)
+    rows = Window.partitionBy(key)
+    ranked = df.select("*", F.count(F.lit(1)).over(rows).alias(copies), F.row_number().over(rows.orderBy(F.col(order).desc())).alias("_place"))
+    return ranked.where("_place = 1").drop("_place")

@@ -262,17 +262,17 @@ READINGS_CELL_STATS_SQL = f"""
 
 def hotspot_share_by_platform(spark: SparkSession, folder: str) -> DataFrame:
     """Hotspot share and mean concentration by normalised sensor platform ('unregistered' if unknown)."""
-    lab = labelled_readings(spark, folder, exclude=("sensor_id",)).select("sensor_id", "concentration", "hotspot")
-    plat = sensors(spark, folder).select("sensor_id", F.lower(F.trim("platform")).alias("platform"))
-    joined = lab.join(plat, on="sensor_id", how="left").withColumn(
-        "platform", F.coalesce(F.col("platform"), F.lit("unregistered"))
-    )
+    labelled = labelled_readings(spark, folder, exclude=("sensor_id",))
+    # Summed per sensor first, so that only one row of each sensor meets the sensors table.
+    per_sensor = labelled.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("n"), F.sum("hotspot").alias("hot"), F.sum("concentration").alias("total"))
+    known = sensors(spark, folder).select("sensor_id", F.lower(F.trim("platform")).alias("platform"))
+    joined = per_sensor.join(known, "sensor_id", "left").withColumn("platform", F.coalesce("platform", F.lit("unregistered")))
     return joined.groupBy("platform").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.count_distinct("sensor_id").alias("sensors"),
-        F.sum("hotspot").cast("long").alias("hotspots"),
-        (F.sum("hotspot") / F.count(F.lit(1))).alias("hotspot_share"),
-        F.avg("concentration").alias("avg_concentration"),
+        F.sum("n").alias("readings"),
+        F.count("sensor_id").alias("sensors"),
+        F.sum("hot").alias("hotspots"),
+        (F.sum("hot") / F.sum("n")).alias("hotspot_share"),
+        (F.sum("total") / F.sum("n")).alias("avg_concentration"),
     )
 
 
