@@ -66,8 +66,11 @@ class _WordCounter:
 
 def splits_at_white_space(tokenizer: Tokenizer) -> bool:
     """Whether a few telling texts get as many tokens as their words do one by one."""
+
+    def count(text: str) -> int:
+        return len(tokenizer.encode(text, add_special_tokens=False))
+
     texts = ["two words", " lead", "trail ", "a  b\n\nc\t", "it's 12 o'clock , ...  yes", "x\r\ny é é"]
-    count = lambda text: len(tokenizer.encode(text, add_special_tokens=False))  # noqa
     return all(count(text) == sum(map(count, text.split())) for text in texts)
 
 
