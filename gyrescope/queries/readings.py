@@ -287,6 +287,49 @@ HOTSPOT_SHARE_BY_PLATFORM_SQL = f"""
     GROUP BY 1"""
 
 
+def hotspot_depth_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Hotspot share and mean concentration per 5-degree cell and ten-metre layer of water.
+
+    A reading is as deep as its sensor; without a usable depth its layer is 'unknown'.
+    Readings are summed per sensor and cell first, so the join moves few rows.
+    """
+    rows = _cells(labelled_readings(spark, folder, exclude=("sensor_id",)))
+    counts = [F.count(F.lit(1)).alias("readings"), F.sum("hotspot").alias("hotspots"), F.sum("concentration").alias("total")]
+    per_sensor = rows.groupBy("sensor_id", "_ci", "_cj").agg(*counts)
+    depth = F.col("depth_m")
+    top = F.floor(depth / 10) * 10
+    usable = (depth >= 0) & (depth < float("inf"))  # NaN counts as greater than infinity
+    layer = F.when(usable, F.concat_ws("-", top, top + 10)).otherwise("unknown").alias("layer")
+    layers = per_sensor.join(sensors(spark, folder).select("sensor_id", "depth_m"), "sensor_id", "left")
+    sums = [F.sum(c).alias(c) for c in ("readings", "hotspots", "total")]
+    return (
+        layers.groupBy("_ci", "_cj", layer)
+        .agg(*sums)
+        .select(
+            grid_centre("_ci", 5.0).alias("cell_lat"),
+            grid_centre("_cj", 5.0).alias("cell_lon"),
+            "layer",
+            "readings",
+            "hotspots",
+            (F.col("hotspots") / F.col("readings")).alias("hotspot_share"),
+            (F.col("total") / F.col("readings")).alias("avg_concentration"),
+        )
+    )
+
+
+HOTSPOT_DEPTH_MAP_SQL = f"""
+    WITH {_THRESHOLD_SQL},
+    placed AS (
+        SELECT round_even(lat / 5, 0) * 5 + 0.0 AS cell_lat, round_even(lon / 5, 0) * 5 + 0.0 AS cell_lon, concentration,
+               CASE WHEN depth_m >= 0 AND isfinite(depth_m)
+                    THEN printf('%d-%d', (floor(depth_m / 10) * 10)::BIGINT, (floor(depth_m / 10) * 10 + 10)::BIGINT) ELSE 'unknown' END AS layer,
+               CASE WHEN concentration > (SELECT threshold FROM thr) THEN 1 ELSE 0 END AS hot
+        FROM filled LEFT JOIN sensors USING (sensor_id))
+    SELECT cell_lat, cell_lon, layer, count(*) AS readings, sum(hot)::BIGINT AS hotspots, avg(hot) AS hotspot_share,
+           avg(concentration) AS avg_concentration
+    FROM placed GROUP BY 1, 2, 3"""
+
+
 def sensor_delivery_health(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor: how much it delivers, and how much of that is late, missing or corrected."""
     return delivery_health(readings(spark, folder), sensors(spark, folder))

@@ -7,7 +7,6 @@ with an available-now trigger and returns the table the job keeps.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gyrescope.session import scratch_path
 from gyrescope.sources.tables import READINGS, model_runs, sensors
@@ -27,7 +26,7 @@ def _source(folder: str) -> str:
 
 def ingest_readings(spark: SparkSession, source: str, sensor_table: DataFrame, out_dir: str) -> DataFrame:
     jobs.ingest_stream(readings_stream(spark, source), sensor_table, out_dir)
-    return jobs.stored_readings(spark, out_dir, READINGS.fieldNames())
+    return jobs.stored_readings(spark, out_dir)
 
 
 def readings_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +36,7 @@ def readings_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def live_cell_stats(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
     jobs.cell_stats_stream(readings_stream(spark, source), out_dir)
-    return jobs.current_cells(spark, f"{out_dir}/cells")
+    return jobs.current_cells(spark, out_dir)
 
 
 def streaming_cell_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,17 +45,9 @@ def streaming_cell_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_cell_counts(spark: SparkSession, source: str, out_dir: str, *, flush: bool = True) -> DataFrame:
-    """Run the daily-count job; with ``flush`` the end of input closes every remaining day."""
+    """Run the daily-count job; with ``flush`` the days that are still open are counted as they stand."""
     jobs.daily_counts_stream(readings_stream(spark, source), out_dir)
-    if flush:
-        jobs.close_days(spark, out_dir)
-    if not jobs.exists(spark, f"{out_dir}/daily"):
-        return spark.createDataFrame(
-            [], "day date, cell_lat double, cell_lon double, readings bigint, avg_concentration double"
-        )
-    return spark.read.schema(jobs.DAILY).parquet(f"{out_dir}/daily").select(
-        F.col("day").cast("date").alias("day"), "cell_lat", "cell_lon", "readings", "avg_concentration"
-    )
+    return jobs.daily_counts(spark, out_dir, open_days=flush).select("day", "cell_lat", "cell_lon", "readings", "avg_concentration")
 
 
 def streaming_daily_cell_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,15 +56,9 @@ def streaming_daily_cell_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hotspot_labels(spark: SparkSession, source: str, runs: DataFrame, out_dir: str) -> DataFrame:
-    empty = spark.createDataFrame([], "reading_id bigint, run_id bigint, concentration double, hotspot int")
-    picked = jobs.latest_threshold(runs)
-    if picked is None:
-        return empty
-    run_id, threshold = picked
-    jobs.labels_stream(readings_stream(spark, source), run_id, threshold, out_dir)
-    if not jobs.exists(spark, f"{out_dir}/labels"):
-        return empty
-    return spark.read.parquet(f"{out_dir}/labels").select("reading_id", "run_id", "concentration", "hotspot")
+    if picked := jobs.latest_threshold(runs):
+        jobs.labels_stream(readings_stream(spark, source), *picked, out_dir)
+    return jobs.stored_labels(spark, out_dir).select("reading_id", "run_id", "concentration", "hotspot")
 
 
 def streaming_hotspot_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,6 +66,17 @@ def streaming_hotspot_labels(spark: SparkSession, folder: str) -> DataFrame:
     return hotspot_labels(spark, _source(folder), model_runs(spark, folder), scratch_path(spark, "stream-labels"))
 
 
+def pollution_episodes(spark: SparkSession, source: str, runs: DataFrame, out_dir: str) -> DataFrame:
+    if picked := jobs.latest_threshold(runs):
+        jobs.episodes_stream(readings_stream(spark, source), picked[1], out_dir)
+    return jobs.stored_episodes(spark, out_dir)
+
+
+def streaming_pollution_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cell, each series of hotspot readings without a gap of more than 48 hours, those still going on included."""
+    return pollution_episodes(spark, _source(folder), model_runs(spark, folder), scratch_path(spark, "stream-episodes"))
+
+
 # ---------------------------------------------------------------- batch equivalents (DuckDB dialect)
 
 # "+ 0.0" turns a rounded -0.0 into 0.0, as the cell centres are built from integer indices
@@ -115,12 +111,15 @@ STREAMING_DAILY_CELL_COUNTS_SQL = f"""
     WHERE obs_ts IS NOT NULL AND ingest_ts <= obs_ts + INTERVAL 48 HOURS
     GROUP BY 1, 2, 3"""
 
-STREAMING_HOTSPOT_LABELS_SQL = f"""
-    WITH runs AS (
+_PICKED_RUN = """
+    runs AS (
         SELECT run_id, finished_at, TRY_CAST(json_extract(metrics_json, '$.hotspot_threshold') AS DOUBLE) AS t
         FROM model_runs WHERE status = 'succeeded'),
     pick AS (SELECT run_id, t FROM runs WHERE t IS NOT NULL AND NOT isnan(t)
-             ORDER BY finished_at DESC NULLS LAST, run_id DESC LIMIT 1),
+             ORDER BY finished_at DESC NULLS LAST, run_id DESC LIMIT 1)"""
+
+STREAMING_HOTSPOT_LABELS_SQL = f"""
+    WITH {_PICKED_RUN},
     first AS (
         SELECT DISTINCT r.reading_id, r.concentration FROM readings r
         JOIN (SELECT reading_id, min(ingest_ts) AS m FROM readings GROUP BY reading_id) f
@@ -128,3 +127,22 @@ STREAMING_HOTSPOT_LABELS_SQL = f"""
     SELECT f.reading_id, p.run_id, {_FILL.format(c="f.concentration")} AS concentration,
            CAST({_FILL.format(c="f.concentration")} > p.t AS INTEGER) AS hotspot
     FROM first f, pick p"""
+
+STREAMING_POLLUTION_EPISODES_SQL = f"""
+    WITH {_PICKED_RUN},
+    first AS (
+        SELECT DISTINCT r.* FROM readings r
+        JOIN (SELECT reading_id, min(ingest_ts) AS m FROM readings GROUP BY reading_id) f
+          ON r.reading_id = f.reading_id AND r.ingest_ts = f.m),
+    hot AS (
+        SELECT {_CELL.format(c="lat")} AS cell_lat, {_CELL.format(c="lon")} AS cell_lon, obs_ts, {_FILL.format(c="concentration")} AS c
+        FROM first, pick
+        WHERE {_FILL.format(c="concentration")} > t AND obs_ts <= ingest_ts AND ingest_ts <= obs_ts + INTERVAL 48 HOURS),
+    gaps AS (
+        SELECT *, coalesce(obs_ts > lag(obs_ts) OVER (PARTITION BY cell_lat, cell_lon ORDER BY obs_ts) + INTERVAL 48 HOURS, true) AS begins
+        FROM hot),
+    numbered AS (
+        SELECT *, sum(begins::INT) OVER (PARTITION BY cell_lat, cell_lon ORDER BY obs_ts) AS episode FROM gaps)
+    SELECT cell_lat, cell_lon, min(obs_ts) AS episode_start, max(obs_ts) AS episode_end,
+           count(*) AS readings, avg(c) AS avg_concentration, max(c) AS max_concentration
+    FROM numbered GROUP BY cell_lat, cell_lon, episode"""

@@ -1,33 +1,34 @@
 """Structured Streaming jobs over arriving readings.
 
-Every job is a ``foreachBatch`` sink whose writes are idempotent per batch id,
-and the query's checkpoint records which source files each batch consumed, so
-a job stopped at any point resumes without losing or repeating rows:
-
-* keyed tables (latest or first delivery per reading_id) are stored in
-  ``bucket=`` partitions by a hash of reading_id; a batch rewrites only the
-  buckets it touches (dynamic partition overwrite) after merging old and new
-  rows, and a merge replayed with the same rows gives the same result;
-* append-only outputs are stored in ``batch_id=`` partitions, so a replayed
-  batch overwrites its own earlier attempt.
-
-Merged rows are checkpointed to the shared checkpoint folder before a bucket
-is overwritten, because the overwrite deletes the files the merge read.
+A job only ever appends. Each micro-batch writes its rows to ``batch_id=``
+partitions of its own, so a batch that runs again after a stop replaces its own
+attempt and nothing else. The query's checkpoint records which files each batch
+consumed. Which delivery of a reading counts is decided in one of two ways:
+
+* its first one, by an aggregate that Spark keeps in its state store. A re-sent
+  reading is handed on again with the same values, which readers drop;
+* its latest one, by comparing the appended rows of a reading when they are read.
+
+The state holds one small row per reading. On a cluster, keep it on disk with the
+RocksDB provider (``spark.sql.streaming.stateStore.providerClass``).
+Files are expected to arrive in ingest_ts order.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gyrescope.functions import fill_zero, grid_centre, grid_index, json_number, utc_date
-from gyrescope.session import checkpoint_root
+from gyrescope.operators.cleaning import latest_per_key
 from gyrescope.sources.tables import READINGS
 
-BUCKETS = 64
+LATE_AFTER_HOURS = 48
+HOUR_MICROS = 3_600_000_000
+CELL = ["cell_lat", "cell_lon"]
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -37,243 +38,147 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _bucket(col: str = "reading_id", buckets: int = BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+def appended(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The rows that batches have appended to ``path``; none before the first batch."""
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
-def _write_partitions(df: DataFrame, path: str, *partitions: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partitions)
-        .parquet(path)
-    )
-
+def append(rows: DataFrame, path: str, batch_id: int, *partitions: str) -> DataFrame:
+    """Add a batch's rows to the table at ``path`` and return them as stored, with their ``batch_id``."""
+    tagged = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    writer = tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partitions, "batch_id").parquet(path)
+    return appended(rows.sparkSession, path, tagged.schema).where(F.col("batch_id") == batch_id)
 
-def one_per_key(df: DataFrame, *, latest: bool, key: str = "reading_id", order: str = "ingest_ts") -> DataFrame:
-    """One row per ``key``: the greatest (``latest``) or least ``order``; ties are identical copies."""
-    o = F.col(order).desc_nulls_last() if latest else F.col(order).asc_nulls_last()
-    w = Window.partitionBy(key).orderBy(o)
-    return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
 
+def first_deliveries(stream: DataFrame, *columns: str) -> DataFrame:
+    """Per reading_id: ``columns`` and ingest_ts of its first delivery, and the latest ingest_ts as ``seen``.
 
-@dataclass
-class KeyedStore:
-    """A table with one row per reading_id, kept in hash buckets of the key.
-
-    ``latest`` decides which delivery a merge keeps. Rows carry the batch id
-    that first stored their current version (``stored_in``).
+    A batch gets the readings delivered in it; one that was delivered before comes again with unchanged values.
     """
+    values = [F.min_by(c, "ingest_ts").alias(c) for c in columns]
+    return stream.groupBy("reading_id").agg(*values, F.min("ingest_ts").alias("ingest_ts"), F.max("ingest_ts").alias("seen"))
 
-    path: str
-    latest: bool = True
-    buckets: int = BUCKETS
 
-    def read(self, spark: SparkSession, schema: StructType) -> DataFrame | None:
-        """The stored rows, or None before the first batch; ``schema`` is that of the rows merged in."""
-        if not _exists(spark, self.path):
-            return None
-        return spark.read.schema(schema).parquet(self.path)
-
-    def _merge(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame | None, DataFrame]:
-        """(old rows of the touched buckets, merged rows of those buckets), both checkpointed."""
-        spark = batch.sparkSession
-        checkpoint_root(spark)
-        incoming = one_per_key(batch, latest=self.latest).select(
-            "*", F.lit(batch_id).cast("long").alias("stored_in"), _bucket("reading_id", self.buckets).alias("bucket")
-        )
-        incoming = incoming.checkpoint()
-        current = self.read(spark, incoming.schema)
-        if current is None:
-            return None, incoming
-        touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]  # at most ``buckets`` ids
-        old = current.where(F.col("bucket").isin(touched)).checkpoint()
-        # an earlier attempt of this same batch may already be stored: prefer the stored row
-        both = old.withColumn("_new", F.lit(1)).unionByName(incoming.withColumn("_new", F.lit(2)))
-        o = F.col("ingest_ts").desc_nulls_last() if self.latest else F.col("ingest_ts").asc_nulls_last()
-        w = Window.partitionBy("reading_id").orderBy(o, F.col("stored_in").asc(), F.col("_new"))
-        merged = both.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "_new")
-        return old, merged.checkpoint()
-
-    def merge(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Merge ``batch`` into the store; return the batch's rows that became the stored version."""
-        _old, merged = self._merge(batch, batch_id)
-        _write_partitions(merged, self.path, "bucket")
-        return merged.where(F.col("stored_in") == batch_id).drop("bucket")
-
-    def merge_changes(self, batch: DataFrame, batch_id: int, changes_path: str) -> DataFrame:
-        """Merge ``batch`` and return its changes with a ``sign``.
-
-        Rows that became the stored version have sign +1, and the versions they
-        replaced have sign -1. A batch's changes are written once, before the
-        store is rewritten, and reused when the batch is replayed. A replay
-        therefore neither loses nor doubles a replaced version.
-        """
-        spark = batch.sparkSession
-        if _exists(spark, f"{changes_path}/batch_id={batch_id}"):
-            _old, merged = self._merge(batch, batch_id)
-            _write_partitions(merged, self.path, "bucket")
-            stored = spark.read.schema(_changes_schema(batch)).parquet(changes_path)
-            return stored.where(F.col("batch_id") == batch_id).drop("batch_id")
-        old, merged = self._merge(batch, batch_id)
-        added = merged.where(F.col("stored_in") == batch_id).drop("bucket")
-        changes = added.withColumn("sign", F.lit(1))
-        if old is not None:
-            replaced = (
-                old.join(added.select("reading_id"), on="reading_id", how="left_semi")
-                .where(F.col("stored_in") != batch_id)
-                .drop("bucket")
-                .withColumn("sign", F.lit(-1))
-            )
-            changes = changes.unionByName(replaced)
-        _write_partitions(changes.withColumn("batch_id", F.lit(batch_id).cast("long")), changes_path, "batch_id")
-        _write_partitions(merged, self.path, "bucket")
-        stored = spark.read.schema(_changes_schema(batch)).parquet(changes_path)
-        return stored.where(F.col("batch_id") == batch_id).drop("batch_id")
-
-
-def _changes_schema(batch: DataFrame) -> StructType:
-    return StructType([*batch.schema.fields]).add("stored_in", "long").add("sign", "integer").add("batch_id", "long")
+def _is_late() -> Column:
+    """Whether a delivery has no obs_ts or came more than 48 hours after it."""
+    delay = F.unix_micros("ingest_ts") - F.unix_micros("obs_ts")
+    return F.coalesce(delay > LATE_AFTER_HOURS * HOUR_MICROS, F.lit(True))
 
 
 def _cells(df: DataFrame) -> DataFrame:
-    lat = fill_zero(F.col("lat"))
-    lon = fill_zero(F.col("lon"))
-    return df.withColumn("cell_lat", grid_centre(grid_index(lat, 5.0), 5.0)).withColumn(
-        "cell_lon", grid_centre(grid_index(lon, 5.0), 5.0)
-    ).withColumn("conc", fill_zero(F.col("concentration")))
-
-
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
-    query = (
-        stream.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+    lat, lon = fill_zero("lat"), fill_zero("lon")
+    return df.withColumns(
+        {
+            "cell_lat": grid_centre(grid_index(lat, 5.0), 5.0),
+            "cell_lon": grid_centre(grid_index(lon, 5.0), 5.0),
+            "conc": fill_zero("concentration"),
+        }
     )
-    query.awaitTermination()
+
+
+def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> None:
+    """Hand all input that is there to ``handler``, batch by batch."""
+    writer = stream.writeStream.foreachBatch(handler).outputMode(mode)
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 # ---------------------------------------------------------------- ingest
 
 
 def ingest_stream(stream: DataFrame, sensors: DataFrame, out_dir: str) -> None:
-    """Upsert arriving readings into ``out_dir/readings`` (latest ingest_ts wins).
-
-    Rows whose sensor_id is NULL or unknown go to ``out_dir/quarantine``.
-    """
-    store = KeyedStore(f"{out_dir}/readings", latest=True)
+    """Append arriving readings of known sensors to ``out_dir/readings``, all others to ``out_dir/quarantine``."""
     known = sensors.select("sensor_id").distinct()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        flagged = batch.join(known.withColumn("_known", F.lit(True)), on="sensor_id", how="left")
-        bad = flagged.where(F.col("_known").isNull()).drop("_known")
-        _write_partitions(bad.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{out_dir}/quarantine", "batch_id")
-        store.merge(flagged.where(F.col("_known")).drop("_known"), batch_id)
+        append(batch.join(known, "sensor_id", "left_anti"), f"{out_dir}/quarantine", batch_id)
+        append(batch.join(known, "sensor_id", "left_semi"), f"{out_dir}/readings", batch_id)
 
     _run(stream, handle, f"{out_dir}/_checkpoint")
 
 
-def stored_readings(spark: SparkSession, out_dir: str, columns: list[str]) -> DataFrame:
-    """Columns of the stored readings; no rows if no reading has been accepted."""
-    if not _exists(spark, f"{out_dir}/readings"):
-        return spark.createDataFrame([], READINGS).select(*columns)
-    return spark.read.schema(READINGS).parquet(f"{out_dir}/readings").select(*columns)
+def stored_readings(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest accepted delivery of each reading_id."""
+    rows = appended(spark, f"{out_dir}/readings", READINGS)
+    return latest_per_key(rows, "reading_id", "ingest_ts", copies="_copies").select(READINGS.fieldNames())
 
 
 # ---------------------------------------------------------------- live cell statistics
 
-CELLS = "cell_lat double, cell_lon double, n long, total double, max_conc double, last_obs_ts timestamp"
-STORED_CELLS = f"{CELLS}, version long, slot int"
+VERSION = ["ingest_ts", "obs_ts", *CELL, "conc"]
+CHANGES = (
+    "reading_id long, sign int, ingest_ts timestamp, obs_ts timestamp, cell_lat double, cell_lon double, conc double, batch_id long"
+)
+CELLS = "cell_lat double, cell_lon double, n long, total double, max_conc double, last_obs_ts timestamp, batch_id long"
+
+
+def _in_force(changes: DataFrame) -> DataFrame:
+    """The versions of readings that were added and not replaced since."""
+    versions = changes.groupBy("reading_id", "ingest_ts").agg(F.sum("sign").alias("_n"), *[F.first(c).alias(c) for c in VERSION[1:]])
+    return versions.where("_n > 0").select("reading_id", *VERSION)
+
+
+def _changes(batch: DataFrame, before: DataFrame) -> DataFrame:
+    """What ``batch`` changes: the version of a reading it adds (sign 1) and the one that this replaces (sign -1)."""
+    latest = _cells(latest_per_key(batch, "reading_id", "ingest_ts", copies="_copies"))
+    new = latest.select("reading_id", F.struct(*VERSION).alias("new"))
+    old = _in_force(before.join(new, "reading_id", "left_semi")).select("reading_id", F.struct(*VERSION).alias("old"))
+    newer = new.join(old, "reading_id", "left").where("old IS NULL OR new.ingest_ts > old.ingest_ts")
+    signed = [F.struct(F.lit(sign).alias("sign"), F.col(side).alias("version")) for sign, side in ((1, "new"), (-1, "old"))]
+    each = newer.select("reading_id", F.inline(F.array(*signed)))
+    return each.where("version IS NOT NULL").select("reading_id", "sign", "version.*")
 
 
 def cell_stats_stream(stream: DataFrame, out_dir: str) -> None:
-    """Keep ``out_dir/cells`` current: per-cell count, mean and max concentration, last obs_ts.
-
-    Latest deliveries are merged into ``out_dir/readings``. Each batch's
-    changes (new versions +1, replaced versions -1) update the previous cell
-    table additively, so a batch costs work in proportion to its own size. A
-    cell is recomputed from the store only when a replaced version held the
-    cell's current maximum concentration or latest obs_ts. Cell tables are
-    written to two alternating slots, each tagged with its batch id, so a
-    replayed batch rebuilds its slot from the same previous table.
+    """Keep per-cell count, mean and greatest concentration and last obs_ts of the latest deliveries.
+
+    Each batch appends its changes to ``out_dir/changes`` and a new version of the
+    small cell table to ``out_dir/cells``: the previous one plus the changes. A cell
+    is computed anew from its changes only if a replaced reading held its greatest
+    concentration or last obs_ts.
     """
-    store = KeyedStore(f"{out_dir}/readings", latest=True)
-    cells_path = f"{out_dir}/cells"
-    key = ["cell_lat", "cell_lon"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        cols = batch.select("reading_id", "obs_ts", "lat", "lon", "concentration", "ingest_ts")
-        changes = _cells(store.merge_changes(cols, batch_id, f"{out_dir}/changes"))
-        plus = F.col("sign") > 0
-        delta = changes.groupBy(*key).agg(
+        log = appended(spark, f"{out_dir}/changes", CHANGES).where(F.col("batch_id") < batch_id)
+        changes = append(_changes(batch, log), f"{out_dir}/changes", batch_id)
+        added, gone = F.col("sign") > 0, F.col("sign") < 0
+        delta = changes.groupBy(*CELL).agg(
             F.sum("sign").alias("d_n"),
-            F.sum(F.col("sign") * F.col("conc")).alias("d_sum"),
-            F.max(F.when(plus, F.col("conc"))).alias("add_max"),
-            F.max(F.when(plus, F.col("obs_ts"))).alias("add_last"),
-            F.max(F.when(~plus, F.col("conc"))).alias("del_max"),
-            F.max(F.when(~plus, F.col("obs_ts"))).alias("del_last"),
-        )
-        prev = _previous_cells(spark, cells_path, batch_id)
-        if prev is None:
-            prev = spark.createDataFrame(
-                [], CELLS
-            )
-        joined = prev.join(delta, on=key, how="full_outer")
-        stale = (F.col("del_max").isNotNull() & (F.col("del_max") >= F.col("max_conc"))) | (
-            F.col("del_last").isNotNull() & (F.col("del_last") >= F.col("last_obs_ts"))
+            F.sum(F.col("sign") * F.col("conc")).alias("d_total"),
+            F.max(F.when(added, F.col("conc"))).alias("add_max"),
+            F.max(F.when(added, F.col("obs_ts"))).alias("add_last"),
+            F.max(F.when(gone, F.col("conc"))).alias("gone_max"),
+            F.max(F.when(gone, F.col("obs_ts"))).alias("gone_last"),
         )
-        updated = joined.select(
-            *key,
-            (F.coalesce("n", F.lit(0)) + F.coalesce("d_n", F.lit(0))).cast("long").alias("n"),
-            (F.coalesce("total", F.lit(0.0)) + F.coalesce("d_sum", F.lit(0.0))).alias("total"),
+        previous = appended(spark, f"{out_dir}/cells", CELLS).where(F.col("batch_id") == batch_id - 1).drop("batch_id")
+        stale = (F.col("gone_max") >= F.col("max_conc")) | (F.col("gone_last") >= F.col("last_obs_ts"))
+        updated = previous.join(delta, CELL, "full").select(
+            *CELL,
+            (F.coalesce("n", F.lit(0)) + F.coalesce("d_n", F.lit(0))).alias("n"),
+            (F.coalesce("total", F.lit(0.0)) + F.coalesce("d_total", F.lit(0.0))).alias("total"),
             F.greatest("max_conc", "add_max").alias("max_conc"),
             F.greatest("last_obs_ts", "add_last").alias("last_obs_ts"),
-            F.coalesce(stale, F.lit(False)).alias("_stale"),
-        ).checkpoint()
-        stale_cells = updated.where(F.col("_stale") & (F.col("n") > 0)).select(*key)
-        rebuilt = (
-            _cells(store.read(spark, StructType([*cols.schema.fields]).add("stored_in", "long").add("bucket", "integer")))
-            .join(stale_cells, on=key, how="left_semi")
-            .groupBy(*key)
-            .agg(
-                F.count(F.lit(1)).alias("n"),
-                F.sum("conc").alias("total"),
-                F.max("conc").alias("max_conc"),
-                F.max("obs_ts").alias("last_obs_ts"),
-            )
+            F.coalesce(stale, F.lit(False)).alias("stale"),
         )
-        kept = updated.where(~F.col("_stale") & (F.col("n") > 0)).drop("_stale")
-        fresh = kept.unionByName(rebuilt).select(
-            "*", F.lit(batch_id).cast("long").alias("version"), F.lit(batch_id % 2).alias("slot")
+        own = _in_force(log.unionByName(changes).join(updated.where("stale"), CELL, "left_semi"))
+        anew = own.groupBy(*CELL).agg(
+            F.count(F.lit(1)).alias("n"), F.sum("conc").alias("total"), F.max("conc").alias("max_conc"), F.max("obs_ts").alias("last_obs_ts")
         )
-        _write_partitions(fresh.checkpoint(), cells_path, "slot")
+        append(updated.where("NOT stale AND n > 0").drop("stale").unionByName(anew), f"{out_dir}/cells", batch_id)
 
-    _run(stream, handle, f"{out_dir}/_checkpoint")
+    columns = ["reading_id", "obs_ts", "lat", "lon", "concentration", "ingest_ts"]
+    _run(stream.select(*columns), handle, f"{out_dir}/_checkpoint")
 
 
-def _previous_cells(spark: SparkSession, cells_path: str, batch_id: int) -> DataFrame | None:
-    """The cell table of the latest batch before ``batch_id``, or None."""
-    if not _exists(spark, cells_path):
-        return None
-    tables = spark.read.schema(STORED_CELLS).parquet(cells_path).where(F.col("version") < batch_id)
-    versions = [r["version"] for r in tables.select("version").distinct().collect()]  # at most two slots
-    if not versions:
-        return None
-    return tables.where(F.col("version") == max(versions)).drop("version", "slot")
-
-
-def current_cells(spark: SparkSession, cells_path: str) -> DataFrame:
-    """Per-cell statistics of the latest batch: readings, mean and max concentration, last obs_ts."""
-    if _exists(spark, cells_path):
-        tables = spark.read.schema(STORED_CELLS).parquet(cells_path)
-    else:
-        tables = spark.createDataFrame([], STORED_CELLS)
-    latest = tables.agg(F.max("version")).first()[0]
-    return tables.where(F.col("version") == latest).select(
-        "cell_lat",
-        "cell_lon",
+def current_cells(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per-cell statistics after the latest batch."""
+    tables = appended(spark, f"{out_dir}/cells", CELLS)
+    latest = tables.agg(F.max("batch_id")).first()[0]
+    return tables.where(F.col("batch_id") == latest).select(
+        *CELL,
         F.col("n").alias("readings"),
         (F.col("total") / F.col("n")).alias("avg_concentration"),
         F.col("max_conc").alias("max_concentration"),
@@ -283,114 +188,74 @@ def current_cells(spark: SparkSession, cells_path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- daily counts with late rows
 
-
-LATE_AFTER_HOURS = 48
-HOUR_MICROS = 3_600_000_000
-
-# Schemas of the daily-count job's own tables, partition columns last.
-COUNTED = "cell_lat double, cell_lon double, conc double, day date, batch_id long"
-DAYS_LOG = "day date, batch_id long"
-MARKS_LOG = "seen timestamp, batch_id long"
-DAILY = "cell_lat double, cell_lon double, readings long, avg_concentration double, day date"
+FIRST = (
+    "reading_id long, obs_ts timestamp, lat double, lon double, concentration double, ingest_ts timestamp, "
+    "seen timestamp, day date, batch_id long"
+)
+DAYS = "day date, seen timestamp, batch_id long"
+DAILY = "day date, cell_lat double, cell_lon double, readings long, avg_concentration double, batch_id long"
 
 
 def daily_counts_stream(stream: DataFrame, out_dir: str) -> None:
-    """Count first deliveries per UTC day and 5-degree cell; close a day 48 hours after it ends.
-
-    A first delivery is late when obs_ts is NULL or it arrived more than 48
-    hours after obs_ts; late rows go to ``out_dir/late``. Counted rows are kept
-    in ``out_dir/counted``, partitioned by day and batch. Each batch also logs
-    its greatest ingest_ts and the days it counted (``out_dir/marks``, one
-    small row per batch). A day's counts are written to ``out_dir/daily`` once
-    the stream has seen an ingest_ts 48 hours past the end of that day; only
-    the partitions of the days being closed are read.
+    """Count first deliveries per UTC day and 5-degree cell; a day closes 48 hours after it ends.
+
+    ``out_dir/first`` holds the deliveries by day, ``out_dir/late`` those that came
+    too late to count, ``out_dir/days`` the days and the greatest ingest_ts of each
+    batch, and ``out_dir/daily`` the counts of closed days, which no timely delivery can change.
     """
-    first = KeyedStore(f"{out_dir}/first", latest=False)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select("reading_id", "obs_ts", "lat", "lon", "concentration", "ingest_ts")
-        new = first.merge(rows, batch_id)
-        late = F.col("obs_ts").isNull() | (
-            F.col("ingest_ts") > F.col("obs_ts") + F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")
-        )
-        tagged = new.withColumn("_late", late).withColumn("batch_id", F.lit(batch_id).cast("long")).checkpoint()
-        _write_partitions(tagged.where(F.col("_late")).drop("_late", "stored_in"), f"{out_dir}/late", "batch_id")
-        counted = _cells(tagged.where(~F.col("_late"))).select(
-            utc_date("obs_ts").alias("day"), "cell_lat", "cell_lon", "conc", "batch_id"
-        )
-        _write_partitions(counted, f"{out_dir}/counted", "day", "batch_id")
-        mark = rows.agg(F.max("ingest_ts").alias("seen")).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        days = counted.select("day").distinct().withColumn("batch_id", F.lit(batch_id).cast("long"))
-        _write_partitions(mark, f"{out_dir}/marks", "batch_id")
-        _write_partitions(days, f"{out_dir}/days", "batch_id")
-        close_days(spark, out_dir, batch_id)
+        rows = append(batch.withColumn("day", utc_date("obs_ts")), f"{out_dir}/first", batch_id, "day")
+        append(rows.where(_is_late()).drop("seen", "day"), f"{out_dir}/late", batch_id)
+        append(rows.groupBy(F.when(~_is_late(), F.col("day")).alias("day")).agg(F.max("seen").alias("seen")), f"{out_dir}/days", batch_id)
+        days = appended(spark, f"{out_dir}/days", DAYS).where(F.col("batch_id") <= batch_id)
+        seen = days.agg(F.unix_micros(F.max("seen"))).first()[0]
+        if seen is not None:
+            # Days end at midnight UTC, whatever the session's time zone.
+            last = (seen - LATE_AFTER_HOURS * HOUR_MICROS) // (24 * HOUR_MICROS) - 1
+            closed = appended(spark, f"{out_dir}/daily", DAILY).where(F.col("batch_id") < batch_id)
+            append(_count_days(spark, out_dir, days.where(F.unix_date("day") <= last), closed), f"{out_dir}/daily", batch_id)
 
-    _run(stream, handle, f"{out_dir}/_checkpoint")
+    first = first_deliveries(stream, "obs_ts", "lat", "lon", "concentration")
+    _run(first, handle, f"{out_dir}/_checkpoint", "update")
 
 
-def close_days(spark: SparkSession, out_dir: str, batch_id: int | None = None) -> None:
-    """Write the counts of every newly closed day to ``out_dir/daily``.
+def _count_days(spark: SparkSession, out_dir: str, days: DataFrame, closed: DataFrame) -> DataFrame:
+    """Counts per cell of those ``days`` that are not in ``closed``; only their partitions are read."""
+    wanted = days.select("day").distinct().join(closed, "day", "left_anti")
+    rows = appended(spark, f"{out_dir}/first", FIRST).join(wanted, "day", "left_semi").where(~_is_late())
+    counts = _cells(rows.dropDuplicates(["day", "reading_id"])).groupBy("day", *CELL)
+    return counts.agg(F.count(F.lit(1)).alias("readings"), F.avg("conc").alias("avg_concentration"))
 
-    With ``batch_id`` a day is closed when the greatest ingest_ts logged up to
-    that batch is 48 hours past the day's end. Without it (end of input) the
-    counts of all open days are written as they stand. Those days stay open, so
-    readings that arrive in a later run are counted and replace them.
-    """
-    if not _exists(spark, f"{out_dir}/days"):
-        return
-    days = spark.read.schema(DAYS_LOG).parquet(f"{out_dir}/days")
-    if batch_id is not None:
-        days = days.where(F.col("batch_id") <= batch_id)
-        seen = (
-            spark.read.schema(MARKS_LOG)
-            .parquet(f"{out_dir}/marks")
-            .where(F.col("batch_id") <= batch_id)
-            .agg(F.unix_micros(F.max("seen")))
-            .first()[0]
-        )
-        if seen is None:
-            return
-        # Days end at midnight UTC, whatever the session's time zone.
-        last_closed = (seen - LATE_AFTER_HOURS * HOUR_MICROS) // (24 * HOUR_MICROS) - 1
-        days = days.where(F.unix_date("day") <= last_closed)
-    todo = days.select("day").distinct()
-    if _exists(spark, f"{out_dir}/closed"):
-        closed = spark.read.schema(DAYS_LOG).parquet(f"{out_dir}/closed").select("day")
-        todo = todo.join(closed, on="day", how="left_anti")
-    todo = todo.checkpoint()
-    if todo.isEmpty():
-        return
-    # joining on the day partition column lets Spark prune counted to the closing days
-    counted = spark.read.schema(COUNTED).parquet(f"{out_dir}/counted").join(F.broadcast(todo), on="day", how="left_semi")
-    daily = counted.groupBy("day", "cell_lat", "cell_lon").agg(
-        F.count(F.lit(1)).alias("readings"), F.avg("conc").alias("avg_concentration")
-    )
-    _write_partitions(daily.checkpoint(), f"{out_dir}/daily", "day")
-    if batch_id is not None:
-        _write_partitions(todo.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{out_dir}/closed", "batch_id")
+
+def daily_counts(spark: SparkSession, out_dir: str, *, open_days: bool = True) -> DataFrame:
+    """Counts per day and cell: stored ones of closed days and, with ``open_days``, those of the others so far."""
+    closed = appended(spark, f"{out_dir}/daily", DAILY).drop("batch_id")
+    if not open_days:
+        return closed
+    return closed.unionByName(_count_days(spark, out_dir, appended(spark, f"{out_dir}/days", DAYS), closed))
 
 
 # ---------------------------------------------------------------- hotspot labels
 
+LABELS = "reading_id long, concentration double, run_id long, hotspot int"
+
 
 def labels_stream(stream: DataFrame, run_id: int, threshold: float, out_dir: str) -> None:
-    """Label first deliveries against ``threshold``; rows land in ``out_dir/labels`` per batch."""
-    first = KeyedStore(f"{out_dir}/first", latest=False)
+    """Append each reading's first delivery to ``out_dir/labels``, labelled against the ``threshold`` of model run ``run_id``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = first.merge(batch.select("reading_id", "concentration", "ingest_ts"), batch_id)
-        conc = fill_zero(F.col("concentration"))
-        out = new.select(
-            "reading_id",
-            F.lit(run_id).cast("long").alias("run_id"),
-            conc.alias("concentration"),
-            (conc > F.lit(threshold)).cast("int").alias("hotspot"),
-            F.lit(batch_id).cast("long").alias("batch_id"),
-        )
-        _write_partitions(out, f"{out_dir}/labels", "batch_id")
+        conc = fill_zero("concentration")
+        hot = (conc > threshold).cast("int").alias("hotspot")
+        append(batch.select("reading_id", conc.alias("concentration"), F.lit(run_id).cast("long").alias("run_id"), hot), f"{out_dir}/labels", batch_id)
+
+    _run(first_deliveries(stream, "concentration"), handle, f"{out_dir}/_checkpoint", "update")
 
-    _run(stream, handle, f"{out_dir}/_checkpoint")
+
+def stored_labels(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One labelled row per reading_id."""
+    return appended(spark, f"{out_dir}/labels", LABELS).dropDuplicates(["reading_id"])
 
 
 def latest_threshold(runs: DataFrame) -> tuple[int, float] | None:
@@ -406,6 +271,61 @@ def latest_threshold(runs: DataFrame) -> tuple[int, float] | None:
     return (int(row[0]["run_id"]), float(row[0]["t"])) if row else None
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    return _exists(spark, path)
+# ---------------------------------------------------------------- pollution episodes
+
+HOTSPOTS = "reading_id long, obs_ts timestamp, ingest_ts timestamp, cell_lat double, cell_lon double, conc double, timely boolean, batch_id long"
+EPISODES = (
+    "cell_lat double, cell_lon double, episode_start timestamp, episode_end timestamp, "
+    "readings long, avg_concentration double, max_concentration double"
+)
+
+
+def _episodes(hotspots: DataFrame) -> DataFrame:
+    """Series of a cell's hotspot readings without a gap of more than 48 hours."""
+    return (
+        hotspots.groupBy(F.session_window("obs_ts", f"{LATE_AFTER_HOURS} hours"), *CELL)
+        .agg(
+            F.min("obs_ts").alias("episode_start"),
+            F.max("obs_ts").alias("episode_end"),
+            F.count(F.lit(1)).alias("readings"),
+            F.avg("conc").alias("avg_concentration"),
+            F.max("conc").alias("max_concentration"),
+        )
+        .drop("session_window")
+    )
+
+
+def episodes_stream(stream: DataFrame, threshold: float, out_dir: str) -> None:
+    """Follow pollution episodes: when a cell's hotspot readings began, how long they lasted and how bad they got.
+
+    A first query appends the hotspots among first deliveries to ``out_dir/hotspots``,
+    and those without a usable obs_ts (none, after ingest_ts, or over 48 hours before it) to ``out_dir/late`` as
+    well. A second one reads the timely hotspots as a stream into session windows and
+    writes an episode to ``out_dir/episodes`` once no timely reading can extend it.
+    """
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        timely = ~_is_late() & (F.col("obs_ts") <= F.col("ingest_ts"))
+        hot = _cells(batch).where(F.col("conc") > threshold).withColumn("timely", F.coalesce(timely, F.lit(False)))
+        rows = append(hot.select("reading_id", "obs_ts", "ingest_ts", *CELL, "conc", "timely"), f"{out_dir}/hotspots", batch_id)
+        append(rows.where("NOT timely").drop("timely"), f"{out_dir}/late", batch_id)
+
+    first = first_deliveries(stream, "obs_ts", "lat", "lon", "concentration")
+    _run(first, handle, f"{out_dir}/_checkpoint/hotspots", "update")
+    spark = stream.sparkSession
+    if not _exists(spark, f"{out_dir}/hotspots"):
+        return
+    # An hour more than a timely reading needs, so that none is ever taken for late here.
+    hotspots = spark.readStream.schema(HOTSPOTS).parquet(f"{out_dir}/hotspots").where("timely")
+    once = hotspots.withWatermark("obs_ts", f"{LATE_AFTER_HOURS + 1} hours").dropDuplicates(["reading_id"])
+    writer = _episodes(once).writeStream.format("parquet").option("checkpointLocation", f"{out_dir}/_checkpoint/episodes")
+    writer.trigger(availableNow=True).start(f"{out_dir}/episodes").awaitTermination()
+
+
+def stored_episodes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All episodes: the finished ones as stored, and those that may still go on, from the hotspots after them."""
+    finished = appended(spark, f"{out_dir}/episodes", EPISODES)
+    ends = finished.groupBy(*CELL).agg(F.max("episode_end").alias("_end"))
+    hotspots = appended(spark, f"{out_dir}/hotspots", HOTSPOTS).where("timely").join(ends, CELL, "left")
+    going_on = hotspots.where("_end IS NULL OR obs_ts > _end").dropDuplicates(["reading_id"])
+    return finished.unionByName(_episodes(going_on))

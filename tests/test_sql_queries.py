@@ -23,6 +23,7 @@ CASES = {
     "seasonal_hotspot_profile": (readings.seasonal_hotspot_profile, readings.SEASONAL_HOTSPOT_PROFILE_SQL),
     "readings_cell_stats": (readings.readings_cell_stats, readings.READINGS_CELL_STATS_SQL),
     "hotspot_share_by_platform": (readings.hotspot_share_by_platform, readings.HOTSPOT_SHARE_BY_PLATFORM_SQL),
+    "hotspot_depth_map": (readings.hotspot_depth_map, readings.HOTSPOT_DEPTH_MAP_SQL),
     "hotspot_count": (dashboard.hotspot_count, dashboard.HOTSPOT_COUNT_SQL),
     "training_accuracy": (dashboard.training_accuracy, dashboard.TRAINING_ACCURACY_SQL),
     "name_clusters": (dashboard.name_clusters, dashboard.NAME_CLUSTERS_SQL),

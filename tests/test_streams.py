@@ -15,9 +15,12 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from helpers import assert_same_rows, duckdb_views
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from gyrescope.queries import streams
-from gyrescope.sources.tables import model_runs, sensors
+from gyrescope.sources.tables import READINGS, model_runs, sensors
+from gyrescope.streaming import jobs
 
 
 @pytest.fixture(scope="module")
@@ -96,6 +99,76 @@ def test_stream_hotspot_labels(spark, source):
     assert_same_rows(got.collect(), want)
 
 
+def test_stream_pollution_episodes(spark, source):
+    folder, work, files = source
+    runs = model_runs(spark, folder)
+    got = _two_runs(lambda src, out: streams.pollution_episodes(spark, src, runs, out), work, files, "episodes")
+    finished = spark.read.parquet(os.path.join(work, "out-episodes", "episodes")).count()
+    want = duckdb_views(folder).execute(streams.STREAMING_POLLUTION_EPISODES_SQL).fetchall()
+    assert 0 < finished < len(want)
+    assert_same_rows(got.collect(), want)
+
+
+@pytest.mark.parametrize("name", ["ingest", "cells", "daily", "episodes"])
+def test_a_stop_between_two_writes_loses_nothing(spark, source, tmp_path, monkeypatch, name):
+    """The second batch stops before and after its second write; the job then runs again."""
+    folder, _, files = source
+    sens, runs = sensors(spark, folder), model_runs(spark, folder)
+    run, sql = {
+        "ingest": (lambda src, out: streams.ingest_readings(spark, src, sens, out), streams.READINGS_STREAM_INGEST_SQL),
+        "cells": (lambda src, out: streams.live_cell_stats(spark, src, out), streams.STREAMING_CELL_STATS_SQL),
+        "daily": (lambda src, out: streams.daily_cell_counts(spark, src, out), streams.STREAMING_DAILY_CELL_COUNTS_SQL),
+        "episodes": (lambda src, out: streams.pollution_episodes(spark, src, runs, out), streams.STREAMING_POLLUTION_EPISODES_SQL),
+    }[name]
+    landing, out, whole = str(tmp_path / "in"), str(tmp_path / "out"), jobs.append
+    shutil.copytree(os.path.dirname(files[0]), landing, copy_function=shutil.copy2)
+    for write_first in (False, True):
+        calls = []
+
+        def stopping(rows, path, batch_id, *partitions):
+            calls.append(batch_id)
+            stop = calls.count(1) == 2
+            stored = whole(rows, path, batch_id, *partitions) if write_first or not stop else None
+            if stop:
+                raise RuntimeError("stopped for the test")
+            return stored
+
+        monkeypatch.setattr(jobs, "append", stopping)
+        with pytest.raises(StreamingQueryException):
+            run(landing, out)
+    monkeypatch.setattr(jobs, "append", whole)
+    assert_same_rows(run(landing, out).collect(), duckdb_views(folder).execute(sql).fetchall())
+
+
+def test_episodes_at_the_limits(spark, tmp_path):
+    """Made-up hotspots: a gap of exactly 48 hours, one of a microsecond more, late ones and a correction."""
+    from datetime import datetime, timedelta, timezone
+
+    start, hour, tick = datetime(2024, 1, 1, tzinfo=timezone.utc), timedelta(hours=1), timedelta(microseconds=1)
+
+    def row(key, obs, delay, conc=9.0):
+        return (key, 1, obs, 1.0, 1.0, *[1.0] * 8, conc, (obs or start) + delay)
+
+    second, third = start + 48 * hour, start + 96 * hour + tick
+    rows = [
+        row(1, start, hour),
+        row(2, second, 48 * hour, 11.0),
+        row(2, second, 60 * hour, 1.0),  # a correction comes too late to count
+        row(3, third, hour),
+        row(4, start + 20 * hour, 48 * hour + tick),  # late
+        row(5, start + 21 * hour, -tick),  # observed after it was delivered
+        row(6, None, hour),
+        row(7, start + 22 * hour, hour, 5.0),  # not above the threshold
+    ]
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    spark.createDataFrame(rows, READINGS).coalesce(1).write.parquet(source)
+    jobs.episodes_stream(streams.readings_stream(spark, source), 5.0, out)
+    found = jobs.stored_episodes(spark, out).orderBy("episode_start").select(F.unix_micros("episode_start"), F.unix_micros("episode_end"), "readings", "avg_concentration")
+    micros = lambda t: (t - datetime(1970, 1, 1, tzinfo=timezone.utc)) // tick
+    assert [tuple(r) for r in found.collect()] == [(micros(start), micros(second), 2, 10.0), (micros(third), micros(third), 1, 9.0)]
+    assert {r["reading_id"] for r in spark.read.parquet(f"{out}/late").collect()} == {4, 5, 6}
+
+
 def test_cell_stats_corrections_across_batches(spark, tmp_path):
     """Made-up deliveries: a correction lowers a cell's maximum, another moves a reading to a new cell."""
     import datetime
@@ -114,8 +187,6 @@ def test_cell_stats_corrections_across_batches(spark, tmp_path):
         [row(1, 1.0, 1.0, 1.0, 2), row(3, -20.0, 40.0, 6.0, 2)],
         [row(2, 1.2, 0.8, 10.0, 1), row(4, 20.0, 20.0, float("nan"), 3)],
     ]
-    from gyrescope.sources.tables import READINGS
-
     landing = tmp_path / "in"
     out = str(tmp_path / "out")
     for i, rows in enumerate(batches):
