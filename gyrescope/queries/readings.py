@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from gyrescope.functions import fill_zero, grid_centre, grid_index
 from gyrescope.operators.cleaning import fill_nulls as _fill
 from gyrescope.operators.cleaning import latest_per_key
+from gyrescope.operators.crosscheck import sensor_bias
 from gyrescope.operators.delivery import delivery_health
 from gyrescope.operators.features import feature_grid as _feature_grid
 from gyrescope.operators.features import rolling_mean, time_weighted_mean
 from gyrescope.operators.features import seasonal_index as _seasonal
 from gyrescope.operators.threshold import approx_quantile, exact_quantile, hotspot_flag
-from gyrescope.sources.tables import readings, sensors
+from gyrescope.sources.tables import MEASUREMENTS, readings, sensors
 
 # Shared SQL fragments of the reference queries below (DuckDB dialect).
 _FILLED_SQL = """
@@ -287,6 +288,32 @@ HOTSPOT_SHARE_BY_PLATFORM_SQL = f"""
     GROUP BY 1"""
 
 
+def sensor_cross_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor and measurement, the mean difference from what other sensors measured in its cell shortly before."""
+    placed = [f"{c} IS NOT NULL" for c in ("sensor_id", "obs_ts", "lat", "lon")] + ["NOT isnan(lat)", "NOT isnan(lon)"]
+    return sensor_bias(dedupe_readings(spark, folder).where(" AND ".join(placed)))
+
+
+_DIFFERENCES = " UNION ALL ".join(
+    f"SELECT p.sensor_id, '{m}' AS measurement, p.{m} - q.{m} AS d FROM pairs JOIN rows p ON p.reading_id = own "
+    f"JOIN rows q ON q.reading_id = other WHERE NOT isnan(p.{m}) AND NOT isnan(q.{m})"
+    for m in MEASUREMENTS
+)
+SENSOR_CROSS_CHECK_SQL = f"""
+    WITH latest AS (SELECT *, row_number() OVER (PARTITION BY reading_id ORDER BY ingest_ts DESC) AS place FROM readings),
+    rows AS (
+        SELECT *, round(lat) AS a, round(lon) AS b FROM latest
+        WHERE place = 1 AND sensor_id IS NOT NULL AND obs_ts IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)),
+    pairs AS (
+        SELECT p.reading_id AS own, arg_max(q.reading_id, (q.obs_ts, q.reading_id)) AS other
+        FROM rows p JOIN rows q ON p.a = q.a AND p.b = q.b AND p.sensor_id <> q.sensor_id
+         AND q.obs_ts <= p.obs_ts AND q.obs_ts >= p.obs_ts - INTERVAL 24 HOURS
+        GROUP BY 1),
+    differences AS ({_DIFFERENCES})
+    SELECT sensor_id, measurement, count(*) AS pairs, avg(d) AS bias, stddev_samp(d) / sqrt(count(*)) AS standard_error
+    FROM differences GROUP BY 1, 2"""
+
+
 def hotspot_depth_map(spark: SparkSession, folder: str) -> DataFrame:
     """Hotspot share and mean concentration per 5-degree cell and ten-metre layer of water.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 from helpers import assert_same_rows, duckdb_views
 
-from gyrescope.queries import dashboard, readings
+from gyrescope.queries import dashboard, maps, readings
 
 CASES = {
     "fill_nulls": (readings.fill_nulls, readings.FILL_NULLS_SQL),
@@ -24,6 +24,9 @@ CASES = {
     "readings_cell_stats": (readings.readings_cell_stats, readings.READINGS_CELL_STATS_SQL),
     "hotspot_share_by_platform": (readings.hotspot_share_by_platform, readings.HOTSPOT_SHARE_BY_PLATFORM_SQL),
     "hotspot_depth_map": (readings.hotspot_depth_map, readings.HOTSPOT_DEPTH_MAP_SQL),
+    "map_zoom_layers": (maps.map_zoom_layers, maps.MAP_ZOOM_LAYERS_SQL),
+    "hotspot_patch_job": (maps.hotspot_patch_job, maps.HOTSPOT_PATCH_JOB_SQL),
+    "sensor_cross_check": (readings.sensor_cross_check, readings.SENSOR_CROSS_CHECK_SQL),
     "hotspot_count": (dashboard.hotspot_count, dashboard.HOTSPOT_COUNT_SQL),
     "training_accuracy": (dashboard.training_accuracy, dashboard.TRAINING_ACCURACY_SQL),
     "name_clusters": (dashboard.name_clusters, dashboard.NAME_CLUSTERS_SQL),
