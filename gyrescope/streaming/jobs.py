@@ -45,11 +45,11 @@ def appended(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.schema(schema).parquet(path)
 
 
-def append(rows: DataFrame, path: str, batch_id: int, *partitions: str) -> DataFrame:
+def append(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
     """Add a batch's rows to the table at ``path`` and return them as stored, with their ``batch_id``."""
     tagged = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
     writer = tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partitions, "batch_id").parquet(path)
+    writer.partitionBy("batch_id").parquet(path)
     return appended(rows.sparkSession, path, tagged.schema).where(F.col("batch_id") == batch_id)
 
 
@@ -199,14 +199,14 @@ DAILY = "day date, cell_lat double, cell_lon double, readings long, avg_concentr
 def daily_counts_stream(stream: DataFrame, out_dir: str) -> None:
     """Count first deliveries per UTC day and 5-degree cell; a day closes 48 hours after it ends.
 
-    ``out_dir/first`` holds the deliveries by day, ``out_dir/late`` those that came
+    ``out_dir/first`` holds the deliveries, ``out_dir/late`` those that came
     too late to count, ``out_dir/days`` the days and the greatest ingest_ts of each
     batch, and ``out_dir/daily`` the counts of closed days, which no timely delivery can change.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = append(batch.withColumn("day", utc_date("obs_ts")), f"{out_dir}/first", batch_id, "day")
+        rows = append(batch.withColumn("day", utc_date("obs_ts")), f"{out_dir}/first", batch_id)
         append(rows.where(_is_late()).drop("seen", "day"), f"{out_dir}/late", batch_id)
         append(rows.groupBy(F.when(~_is_late(), F.col("day")).alias("day")).agg(F.max("seen").alias("seen")), f"{out_dir}/days", batch_id)
         days = appended(spark, f"{out_dir}/days", DAYS).where(F.col("batch_id") <= batch_id)
@@ -222,9 +222,9 @@ def daily_counts_stream(stream: DataFrame, out_dir: str) -> None:
 
 
 def _count_days(spark: SparkSession, out_dir: str, days: DataFrame, closed: DataFrame) -> DataFrame:
-    """Counts per cell of those ``days`` that are not in ``closed``; only their partitions are read."""
-    wanted = days.select("day").distinct().join(closed, "day", "left_anti")
-    rows = appended(spark, f"{out_dir}/first", FIRST).join(wanted, "day", "left_semi").where(~_is_late())
+    """Counts per cell of those ``days`` that are not in ``closed``; only the batches that hold them are read."""
+    wanted = days.select("day", "batch_id").join(closed, "day", "left_anti")
+    rows = appended(spark, f"{out_dir}/first", FIRST).join(wanted, ["day", "batch_id"], "left_semi").where(~_is_late())
     counts = _cells(rows.dropDuplicates(["day", "reading_id"])).groupBy("day", *CELL)
     return counts.agg(F.count(F.lit(1)).alias("readings"), F.avg("conc").alias("avg_concentration"))
 

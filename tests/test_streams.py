@@ -125,10 +125,10 @@ def test_a_stop_between_two_writes_loses_nothing(spark, source, tmp_path, monkey
     for write_first in (False, True):
         calls = []
 
-        def stopping(rows, path, batch_id, *partitions):
+        def stopping(rows, path, batch_id):
             calls.append(batch_id)
             stop = calls.count(1) == 2
-            stored = whole(rows, path, batch_id, *partitions) if write_first or not stop else None
+            stored = whole(rows, path, batch_id) if write_first or not stop else None
             if stop:
                 raise RuntimeError("stopped for the test")
             return stored
