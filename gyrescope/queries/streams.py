@@ -13,9 +13,17 @@ from gyrescope.sources.tables import READINGS, model_runs, sensors
 from gyrescope.streaming import jobs
 
 
-def readings_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """The readings files at ``path`` as a stream with the declared schema."""
-    return spark.readStream.schema(READINGS).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+# A batch has fixed costs, so a backlog of small files is taken in batches of this size.
+BACKLOG = 1 << 30
+
+
+def readings_stream(spark: SparkSession, path: str, batch_size: int | None = None) -> DataFrame:
+    """The readings files at ``path`` as a stream with the declared schema.
+
+    A batch takes one file, or with ``batch_size`` as many files as fit in so many bytes.
+    """
+    limit = ("maxBytesPerTrigger", batch_size) if batch_size else ("maxFilesPerTrigger", 1)
+    return spark.readStream.schema(READINGS).option(*limit).parquet(path)
 
 
 def _source(folder: str) -> str:
@@ -24,57 +32,57 @@ def _source(folder: str) -> str:
     return f"{folder.rstrip('/')}/readings.[p]arquet"
 
 
-def ingest_readings(spark: SparkSession, source: str, sensor_table: DataFrame, out_dir: str) -> DataFrame:
-    jobs.ingest_stream(readings_stream(spark, source), sensor_table, out_dir)
+def ingest_readings(spark: SparkSession, source: str, sensor_table: DataFrame, out_dir: str, batch_size: int | None = None) -> DataFrame:
+    jobs.ingest_stream(readings_stream(spark, source, batch_size), sensor_table, out_dir)
     return jobs.stored_readings(spark, out_dir)
 
 
 def readings_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicated readings (latest delivery per reading_id) of known sensors."""
-    return ingest_readings(spark, _source(folder), sensors(spark, folder), scratch_path(spark, "stream-ingest"))
+    return ingest_readings(spark, _source(folder), sensors(spark, folder), scratch_path(spark, "stream-ingest"), BACKLOG)
 
 
-def live_cell_stats(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
-    jobs.cell_stats_stream(readings_stream(spark, source), out_dir)
+def live_cell_stats(spark: SparkSession, source: str, out_dir: str, batch_size: int | None = None) -> DataFrame:
+    jobs.cell_stats_stream(readings_stream(spark, source, batch_size), out_dir)
     return jobs.current_cells(spark, out_dir)
 
 
 def streaming_cell_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Running per-cell statistics over the latest delivery of every reading."""
-    return live_cell_stats(spark, _source(folder), scratch_path(spark, "stream-cells"))
+    return live_cell_stats(spark, _source(folder), scratch_path(spark, "stream-cells"), BACKLOG)
 
 
-def daily_cell_counts(spark: SparkSession, source: str, out_dir: str, *, flush: bool = True) -> DataFrame:
+def daily_cell_counts(spark: SparkSession, source: str, out_dir: str, batch_size: int | None = None, *, flush: bool = True) -> DataFrame:
     """Run the daily-count job; with ``flush`` the days that are still open are counted as they stand."""
-    jobs.daily_counts_stream(readings_stream(spark, source), out_dir)
+    jobs.daily_counts_stream(readings_stream(spark, source, batch_size), out_dir)
     return jobs.daily_counts(spark, out_dir, open_days=flush).select("day", "cell_lat", "cell_lon", "readings", "avg_concentration")
 
 
 def streaming_daily_cell_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day and cell: count and mean concentration of on-time first deliveries."""
-    return daily_cell_counts(spark, _source(folder), scratch_path(spark, "stream-daily"))
+    return daily_cell_counts(spark, _source(folder), scratch_path(spark, "stream-daily"), BACKLOG)
 
 
-def hotspot_labels(spark: SparkSession, source: str, runs: DataFrame, out_dir: str) -> DataFrame:
+def hotspot_labels(spark: SparkSession, source: str, runs: DataFrame, out_dir: str, batch_size: int | None = None) -> DataFrame:
     if picked := jobs.latest_threshold(runs):
-        jobs.labels_stream(readings_stream(spark, source), *picked, out_dir)
+        jobs.labels_stream(readings_stream(spark, source, batch_size), *picked, out_dir)
     return jobs.stored_labels(spark, out_dir).select("reading_id", "run_id", "concentration", "hotspot")
 
 
 def streaming_hotspot_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Hotspot label of every reading's first delivery against the latest successful run's threshold."""
-    return hotspot_labels(spark, _source(folder), model_runs(spark, folder), scratch_path(spark, "stream-labels"))
+    return hotspot_labels(spark, _source(folder), model_runs(spark, folder), scratch_path(spark, "stream-labels"), BACKLOG)
 
 
-def pollution_episodes(spark: SparkSession, source: str, runs: DataFrame, out_dir: str) -> DataFrame:
+def pollution_episodes(spark: SparkSession, source: str, runs: DataFrame, out_dir: str, batch_size: int | None = None) -> DataFrame:
     if picked := jobs.latest_threshold(runs):
-        jobs.episodes_stream(readings_stream(spark, source), picked[1], out_dir)
+        jobs.episodes_stream(readings_stream(spark, source, batch_size), picked[1], out_dir)
     return jobs.stored_episodes(spark, out_dir)
 
 
 def streaming_pollution_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Per cell, each series of hotspot readings without a gap of more than 48 hours, those still going on included."""
-    return pollution_episodes(spark, _source(folder), model_runs(spark, folder), scratch_path(spark, "stream-episodes"))
+    return pollution_episodes(spark, _source(folder), model_runs(spark, folder), scratch_path(spark, "stream-episodes"), BACKLOG)
 
 
 # ---------------------------------------------------------------- batch equivalents (DuckDB dialect)

@@ -140,6 +140,21 @@ def test_a_stop_between_two_writes_loses_nothing(spark, source, tmp_path, monkey
     assert_same_rows(run(landing, out).collect(), duckdb_views(folder).execute(sql).fetchall())
 
 
+def _one_batch(spark, source, tmp_path, run, table, sql):
+    """Run a job on all files with a large batch size; return its output folder."""
+    folder, _, files = source
+    out = str(tmp_path / "out")
+    found = run(os.path.dirname(files[0]), out).collect()
+    assert [n for n in os.listdir(f"{out}/{table}") if n.startswith("batch_id=")] == ["batch_id=0"]
+    assert_same_rows(found, duckdb_views(folder).execute(sql).fetchall())
+    return out
+
+
+def test_daily_counts_take_a_backlog_at_once(spark, source, tmp_path):
+    run = lambda src, out: streams.daily_cell_counts(spark, src, out, 1 << 30)
+    _one_batch(spark, source, tmp_path, run, "daily", streams.STREAMING_DAILY_CELL_COUNTS_SQL)
+
+
 def test_episodes_at_the_limits(spark, tmp_path):
     """Made-up hotspots: a gap of exactly 48 hours, one of a microsecond more, late ones and a correction."""
     from datetime import datetime, timedelta, timezone
