@@ -155,6 +155,17 @@ def test_daily_counts_take_a_backlog_at_once(spark, source, tmp_path):
     _one_batch(spark, source, tmp_path, run, "daily", streams.STREAMING_DAILY_CELL_COUNTS_SQL)
 
 
+def test_episodes_keep_their_state_on_disk(spark, source, tmp_path):
+    runs, name = model_runs(spark, source[0]), "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    run = lambda src, out: streams.pollution_episodes(spark, src, runs, out, 1 << 30)
+    out = _one_batch(spark, source, tmp_path, run, "hotspots", streams.STREAMING_POLLUTION_EPISODES_SQL)
+    for query in ("hotspots", "episodes"):
+        with open(f"{out}/_checkpoint/{query}/offsets/0") as f:
+            assert "RocksDBStateStoreProvider" in f.read()
+    assert spark.conf.get(name) == before
+
+
 def test_episodes_at_the_limits(spark, tmp_path):
     """Made-up hotspots: a gap of exactly 48 hours, one of a microsecond more, late ones and a correction."""
     from datetime import datetime, timedelta, timezone
