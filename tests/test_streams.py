@@ -166,6 +166,13 @@ def test_episodes_keep_their_state_on_disk(spark, source, tmp_path):
     assert spark.conf.get(name) == before
 
 
+def test_labels_keep_no_state(spark, source, tmp_path):
+    runs = model_runs(spark, source[0])
+    run = lambda src, out: streams.hotspot_labels(spark, src, runs, out, 1 << 30)
+    out = _one_batch(spark, source, tmp_path, run, "labels", streams.STREAMING_HOTSPOT_LABELS_SQL)
+    assert not os.path.exists(f"{out}/_checkpoint/state")
+
+
 def test_episodes_at_the_limits(spark, tmp_path):
     """Made-up hotspots: a gap of exactly 48 hours, one of a microsecond more, late ones and a correction."""
     from datetime import datetime, timedelta, timezone
