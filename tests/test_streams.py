@@ -173,6 +173,11 @@ def test_labels_keep_no_state(spark, source, tmp_path):
     assert not os.path.exists(f"{out}/_checkpoint/state")
 
 
+def test_cell_stats_take_a_backlog_at_once(spark, source, tmp_path):
+    run = lambda src, out: streams.live_cell_stats(spark, src, out, 1 << 30)
+    _one_batch(spark, source, tmp_path, run, "cells", streams.STREAMING_CELL_STATS_SQL)
+
+
 def test_episodes_at_the_limits(spark, tmp_path):
     """Made-up hotspots: a gap of exactly 48 hours, one of a microsecond more, late ones and a correction."""
     from datetime import datetime, timedelta, timezone
