@@ -178,6 +178,12 @@ def test_cell_stats_take_a_backlog_at_once(spark, source, tmp_path):
     _one_batch(spark, source, tmp_path, run, "cells", streams.STREAMING_CELL_STATS_SQL)
 
 
+def test_ingest_takes_a_backlog_at_once(spark, source, tmp_path):
+    sens = sensors(spark, source[0])
+    run = lambda src, out: streams.ingest_readings(spark, src, sens, out, 1 << 30)
+    _one_batch(spark, source, tmp_path, run, "readings", streams.READINGS_STREAM_INGEST_SQL)
+
+
 def test_episodes_at_the_limits(spark, tmp_path):
     """Made-up hotspots: a gap of exactly 48 hours, one of a microsecond more, late ones and a correction."""
     from datetime import datetime, timedelta, timezone
