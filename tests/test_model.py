@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gyrescope.plans.model import FEATURES, STACKED_NAMES, HotspotModel, model_table
 from gyrescope.queries import model as queries
@@ -126,3 +129,12 @@ def test_feature_order(spark):
     row = (1, 1, datetime(2023, 7, 5), 10.0, 20.0, 1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0, 8.0, 9.0, datetime(2023, 7, 6))
     model = HotspotModel(model_table(spark.createDataFrame([row], READINGS)))
     assert model.features.first()["features"].toArray().tolist() == [1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0, 8.0, 7.0, 4.0]
+
+
+def test_features_take_their_full_size_on_disk(spark):
+    """Made-up readings that are all alike: tasks are cut by bytes, so well-compressed rows would pile up in one."""
+    names = [f for f in READINGS.fieldNames() if f not in ("reading_id", "obs_ts", "ingest_ts")]
+    now = F.timestamp_seconds(F.lit(1_700_000_000))
+    rows = spark.range(20_000).select(F.lit(1).alias("reading_id"), now.alias("obs_ts"), now.alias("ingest_ts"), *[F.lit(1.0).alias(n) for n in names])
+    files = model_table(rows).inputFiles()
+    assert sum(os.path.getsize(unquote(urlparse(f).path)) for f in files) > 20_000 * 14 * 8
