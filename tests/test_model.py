@@ -8,9 +8,10 @@ from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from gyrescope.plans.model import FEATURES, STACKED_NAMES, HotspotModel, model_table
+from gyrescope.plans.model import FEATURES, STACKED_NAMES, HotspotModel, cluster_sums, model_table, silhouette, silhouette_parts
 from gyrescope.queries import model as queries
 from gyrescope.sources.tables import READINGS, readings
 
@@ -138,3 +139,14 @@ def test_features_take_their_full_size_on_disk(spark):
     rows = spark.range(20_000).select(F.lit(1).alias("reading_id"), now.alias("obs_ts"), now.alias("ingest_ts"), *[F.lit(1.0).alias(n) for n in names])
     files = model_table(rows).inputFiles()
     assert sum(os.path.getsize(unquote(urlparse(f).path)) for f in files) > 20_000 * 14 * 8
+
+
+def test_one_pass_scores_several_groupings(spark):
+    """Both vectors of the far cluster are equal; in ``same`` each of them is alone in its cluster and scores 0."""
+    rows = [(Vectors.dense(0.0, 0.0), 0, 0), (Vectors.dense(0.0, 2.0), 0, 0), (Vectors.dense(9.0, 1.0), 1, 1), (Vectors.dense(9.0, 1.0), 1, 2)]
+    df = spark.createDataFrame(rows, ["scaled", "two", "same"])
+    found = {r["grouping"]: r["total"] for r in silhouette_parts(df, cluster_sums(df, ["two", "same"])).groupBy("grouping").agg(F.sum("total").alias("total")).collect()}
+    near = (82 - 2) / 82
+    assert found == {"two": pytest.approx(2 * near + 2), "same": pytest.approx(2 * near)}
+    for name, total in found.items():
+        assert tuple(silhouette(df, cluster=name).first()) == (pytest.approx(total / 4), 4)
