@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gyrescope.plans.model import FEATURES, STACKED_NAMES, HotspotModel, cluster_sums, model_table, silhouette, silhouette_parts
 from gyrescope.queries import model as queries
+from gyrescope.session import smaller_tasks
 from gyrescope.sources.tables import READINGS, readings
 
 
@@ -150,3 +151,13 @@ def test_one_pass_scores_several_groupings(spark):
     assert found == {"two": pytest.approx(2 * near + 2), "same": pytest.approx(2 * near)}
     for name, total in found.items():
         assert tuple(silhouette(df, cluster=name).first()) == (pytest.approx(total / 4), 4)
+
+
+def test_smaller_tasks_never_raise_the_limit(spark):
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    with smaller_tasks(spark, 1 << 16):
+        assert spark.conf.get(name) == str(1 << 16)
+        with smaller_tasks(spark):
+            assert spark.conf.get(name) == str(1 << 16)
+    assert spark.conf.get(name) == before
