@@ -8,6 +8,7 @@ from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
@@ -161,3 +162,10 @@ def test_smaller_tasks_never_raise_the_limit(spark):
         with smaller_tasks(spark):
             assert spark.conf.get(name) == str(1 << 16)
     assert spark.conf.get(name) == before
+
+
+def test_forest_keeps_the_node_of_each_row(fitted):
+    plain = RandomForestClassifier(featuresCol="rf_features", labelCol="hotspot", numTrees=30, maxDepth=10, seed=42).fit(fitted.stacked)
+    trees = [model.toDebugString.split("\n", 1)[1] for model in (fitted.forest, plain)]
+    assert fitted.forest.getCacheNodeIds() and not plain.getCacheNodeIds()
+    assert trees[0] == trees[1]
