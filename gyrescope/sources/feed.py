@@ -140,12 +140,16 @@ def ingest_feed(feed: DataFrame, out_dir: str) -> DataFrame:
     output of its own files. Each delivered file also leaves a row without
     line_no in both tables, so that its partition is replaced even where it
     has no rows any more; :func:`landed` leaves those rows out.
+
+    The rows of a partition are brought together before, so that they are stored
+    as one file, or as several if they are many.
     """
     parsed, quarantine = parse_readings(feed)
     files = feed.select("file_name").distinct()
     for name, table in [("readings", parsed), ("quarantine", quarantine)]:
         (
             table.unionByName(files, allowMissingColumns=True)
+            .hint("rebalance", "file_name")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("file_name")

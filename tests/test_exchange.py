@@ -10,7 +10,7 @@ import re
 import pytest
 
 from gyrescope.queries import exchange
-from gyrescope.sources.feed import CSV_COLUMNS
+from gyrescope.sources.feed import CSV_COLUMNS, ingest_feed
 from gyrescope.sources.tables import feed_lines, readings, scored_points
 
 NUMBER = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)")
@@ -97,6 +97,13 @@ def test_csv_ingest_matches_python(spark, odd):
         assert all(_same(a, b) for a, b in zip(actual, values)), key
 
 
+def test_csv_ingest_stores_a_delivered_file_as_one(spark, odd, tmp_path):
+    ingest_feed(feed_lines(spark, odd), str(tmp_path))
+    names = feed_lines(spark, odd).select("file_name").distinct().count()
+    for table in ("readings", "quarantine"):
+        assert len(list((tmp_path / table).rglob("*.parquet"))) == names
+
+
 def test_csv_export_round_trip_is_exact(spark, odd):
     back = exchange.readings_csv_export(spark, odd)
     original = readings(spark, odd)
