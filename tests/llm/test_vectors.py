@@ -60,6 +60,13 @@ def test_neighbours_reach_the_recall(spark):
     assert np.mean([len(set(got[20 * k]) & set(b)) / 20 for k, b in enumerate(best.tolist())]) >= 0.9
 
 
+def test_finds_grow_with_the_queries_alone(spark):
+    rows, _, _ = vectors(spark, 3000, odd=False)
+    queries = rows.where("vec_id % 100 = 0")
+    counts = [hilbert.segment_neighbours(usable_vectors(part), usable_vectors(queries), k=5, segment_rows=50).count() for part in (rows.where("vec_id % 5 = 0"), rows)]
+    assert 30 * 5 * 4 <= counts[1] <= 1.2 * counts[0]
+
+
 def test_vectors_of_other_lengths_stay_among_themselves(spark):
     rows, _, _ = vectors(spark, 60, odd=False)
     others = spark.createDataFrame([(100, [9.0] * 17, 0, 1), (101, [9.0] * 17, 0, 1), (102, [1.0], 0, 1), (103, [2.0], 0, 1), (104, [1.0] * 3, 0, 1)], SCHEMA)
