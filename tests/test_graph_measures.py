@@ -13,6 +13,7 @@ import math
 import numpy as np
 import pytest
 
+from gyrescope.operators import graph
 from gyrescope.operators.graph import path_costs
 from gyrescope.plans.network import RiskNetwork
 
@@ -271,3 +272,13 @@ def test_risk_tiers_follow_rank(net):
         scores = [r["spread_risk_score"] for r in rows]
         assert all(a >= b for a, b in zip(scores, scores[1:]))
         assert all(not math.isnan(s) for s in scores)
+
+
+def test_one_search_serves_all_sources_also_where_longer_paths_cost_the_same():
+    # From 0 to 3 lead 0-3, 0-1-3 and 0-1-2-3, all at a cost of 6; 4 hangs on 3.
+    edges = [(0, 3, 6), (0, 1, 2), (1, 3, 4), (1, 2, 2), (2, 3, 2), (3, 4, 1)]
+    ways = sorted([(a, b, c) for a, b, c in edges] + [(b, a, c) for a, b, c in edges])
+    begins, ends, costs = (np.array(column) for column in zip(*ways))
+    starts = np.searchsorted(begins, np.arange(6))
+    found = graph._dependencies(np.array([0, 4]), starts, ends, costs)
+    assert found == pytest.approx([0, 3, 1.5, 4, 0])
